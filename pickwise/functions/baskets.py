@@ -40,25 +40,49 @@ def untag(item, tag: str = SIDE2_TAG) -> Column:
     return F.regexp_replace(_col(item), re.escape(tag) + "$", "").cast("int")
 
 
-def combinations(items, k: int) -> Column:
-    """All k-element combinations of a sorted, distinct array, each in sorted order."""
-    arr = _col(items)
-    combos = F.transform(arr, lambda x: F.array(x))
-    for _ in range(2, k + 1):
-        combos = F.flatten(
-            F.transform(
-                combos,
-                lambda c: F.transform(
-                    F.filter(arr, lambda x: x > F.element_at(c, -1)), lambda x: F.concat(c, F.array(x))
-                ),
-            )
-        )
+# Baskets up to this width enumerate their subsets as bit masks (at most 2^width masks);
+# wider baskets grow combinations one item at a time instead.
+MASK_WIDTH = 12
+
+
+def _name(items) -> str:
+    if not isinstance(items, str):
+        raise TypeError("pass the array column by name")
+    return f"`{items}`"
+
+
+def _grown_combinations(arr: str, k: int) -> str:
+    combos = f"transform({arr}, x -> array(x))"
+    for level in range(2, k + 1):
+        combos = (f"flatten(transform({combos}, c{level} -> transform("
+                  f"filter({arr}, x -> x > element_at(c{level}, -1)), x -> concat(c{level}, array(x)))))")
     return combos
 
 
-def subsets(items, max_size: int) -> Column:
-    """All non-empty combinations of a sorted, distinct array up to ``max_size`` items."""
-    return F.flatten(F.array(*[combinations(items, k) for k in range(1, max_size + 1)]))
+def _masked(arr: str, mask_filter: str) -> str:
+    masks = f"filter(sequence(1, shiftleft(1, size({arr})) - 1), m -> {mask_filter})"
+    return f"transform({masks}, m -> filter({arr}, (x, i) -> (shiftright(m, i) & 1) = 1))"
+
+
+def combinations(items: str, k: int) -> Column:
+    """All k-element combinations of a sorted, distinct array column, each in sorted order."""
+    arr = _name(items)
+    return F.expr(
+        f"CASE WHEN size({arr}) < {k} THEN array() "
+        f"WHEN size({arr}) <= {MASK_WIDTH} THEN {_masked(arr, f'bit_count(m) = {k}')} "
+        f"ELSE {_grown_combinations(arr, k)} END"
+    )
+
+
+def subsets(items: str, max_size: int) -> Column:
+    """All non-empty combinations of a sorted, distinct array column up to ``max_size`` items."""
+    arr = _name(items)
+    grown = "concat(" + ", ".join(_grown_combinations(arr, k) for k in range(1, max_size + 1)) + ")"
+    return F.expr(
+        f"CASE WHEN size({arr}) = 0 THEN array() "
+        f"WHEN size({arr}) <= {MASK_WIDTH} THEN {_masked(arr, f'bit_count(m) <= {max_size}')} "
+        f"ELSE {grown} END"
+    )
 
 
 def pairs(items, a: str = "item_a", b: str = "item_b") -> Column:

@@ -42,7 +42,7 @@ def match_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.001,
-                      method: str = "apriori") -> DataFrame:
+                      method: str = "fpgrowth") -> DataFrame:
     return M.frequent_itemsets(_lineups(spark, folder), min_support, method=method)
 
 
