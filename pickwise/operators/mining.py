@@ -113,10 +113,13 @@ def _fpgrowth(b: DataFrame, n: int, mc: int, width: int) -> DataFrame:
 
     support = (mc - 0.5) / n if n else 1.0  # MLlib takes a fraction; this lands on ceil = mc
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(b)
-    return (
+    out = (
         model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
         .where(F.size("items") <= width)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    out.count()  # materialize while the baskets are still cached
+    return out
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int | None = None,

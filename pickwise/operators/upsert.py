@@ -40,6 +40,47 @@ def _committed(spark: SparkSession, target: str) -> tuple[int, str | None]:
     return best, json.loads(text)["high_water"]
 
 
+def _commit(spark: SparkSession, target: str, version: int, high_water: int | None, epoch: int | None) -> None:
+    record = json.dumps({"version": version, "high_water": high_water, "epoch": epoch})
+    spark.createDataFrame([(record,)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(f"{target}/_commits/{version}")
+
+
+def last_epoch(spark: SparkSession, target: str) -> int | None:
+    version, _ = _committed(spark, target)
+    if not version:
+        return None
+    return json.loads(spark.read.text(f"{target}/_commits/{version}").first()[0]).get("epoch")
+
+
+def merge_by_key(updates: DataFrame, target: str, keys: list[str], epoch: int | None = None) -> None:
+    """Replace the rows of ``keys`` present in ``updates`` and add the new ones.
+
+    With ``epoch`` (a streaming batch id), a batch already committed is skipped, so a replayed
+    batch changes nothing.
+    """
+    spark = updates.sparkSession
+    version, _ = _committed(spark, target)
+    if epoch is not None and version and (last_epoch(spark, target) or -1) >= epoch:
+        return
+    merged = updates
+    if version:
+        old = read_current(spark, target)
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(old.columns))
+    nxt = version + 1
+    merged.write.mode("overwrite").parquet(f"{target}/v={nxt}")
+    _commit(spark, target, nxt, None, epoch)
+
+
+def replace_snapshot(rows: DataFrame, target: str, epoch: int | None = None) -> None:
+    """Commit ``rows`` as the next snapshot of ``target``."""
+    spark = rows.sparkSession
+    version, _ = _committed(spark, target)
+    nxt = version + 1
+    rows.write.mode("overwrite").parquet(f"{target}/v={nxt}")
+    _commit(spark, target, nxt, None, epoch)
+
+
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
     version, _ = _committed(spark, target)
     return spark.read.parquet(f"{target}/v={version}") if version else None
@@ -59,7 +100,5 @@ def upsert_current(new_rows: DataFrame, target: str, key: str = "gameId",
     merged = incoming if not version else read_current(spark, target).unionByName(incoming)
     nxt = version + 1
     current_versions(merged.select(new_rows.columns)).write.mode("overwrite").parquet(f"{target}/v={nxt}")
-    record = json.dumps({"version": nxt, "high_water": int(newest)})
-    spark.createDataFrame([(record,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{target}/_commits/{nxt}")
+    _commit(spark, target, nxt, int(newest), None)
     return spark.read.parquet(f"{target}/v={nxt}")

@@ -134,3 +134,14 @@ def unknown_champions(spark: SparkSession, folder: str) -> DataFrame:
              F.count_if(F.array_contains("b", F.col("id"))).alias("ban_rows"),
              F.min("creationTime").alias("first_seen"))
     )
+
+
+def games_current_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the feed into the current-version table at ``target`` (a fresh folder below the
+    checkpoint root when not given) and return its key columns."""
+    from pickwise.config import scratch_path
+    from pickwise.operators.upsert import upsert_current
+
+    path = target or scratch_path(spark, "current_games")
+    table = upsert_current(read_games(spark, folder), path)
+    return table.select("gameId", "ingested_at", "winner")

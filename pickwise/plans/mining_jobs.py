@@ -158,7 +158,8 @@ def teammate_itemset_listing(spark: SparkSession, folder: str, k: int = 10_000)
 def named_pairs(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
     pairs = M.frequent_pairs(_lineups(spark, folder), min_support)
     names = read_table(spark, folder, "champions")
-    return with_names(pairs, names, {"item_a": "name_a", "item_b": "name_b"})
+    return with_names(pairs, names, {"item_a": "name_a", "item_b": "name_b"}).select(
+        "item_a", "item_b", "freq", "name_a", "name_b")
 
 
 def named_matchup_pairs(spark: SparkSession, folder: str, min_support: float = 0.001,
@@ -166,7 +167,8 @@ def named_matchup_pairs(spark: SparkSession, folder: str, min_support: float = 0
     pairs = cross_side(M.frequent_pairs(_match_baskets(spark, folder), min_support, freq_above))
     pairs = pairs.select(F.col("side1_id").alias("plain_id"), F.col("side2_id").alias("tagged_id"), "freq")
     names = read_table(spark, folder, "champions")
-    return with_names(pairs, names, {"plain_id": "plain_name", "tagged_id": "tagged_name"})
+    return with_names(pairs, names, {"plain_id": "plain_name", "tagged_id": "tagged_name"}).select(
+        "plain_id", "tagged_id", "freq", "plain_name", "tagged_name")
 
 
 def seasonal_frequent_pairs(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:

@@ -3,9 +3,11 @@ confusion, accuracy), random forest, neural network, draft model, strength fit,
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.operators import lineups as L
 from pickwise.operators import models as MD
 from pickwise.operators.ordinal import with_ordinal
 from pickwise.sources.tables import read_games, read_table
@@ -139,3 +141,70 @@ def draft_winner_model(spark: SparkSession, folder: str, train_rows: int = TRAIN
 def vector_prob(index: int):
     from pyspark.ml.functions import vector_to_array
     return vector_to_array("probability")[index]
+
+
+def _champion_vocabulary(rows: DataFrame, limit: int = 100_000) -> list[int]:
+    """Champion ids seen in any side of ``rows`` (``s1``/``s2``); the dimension is bounded."""
+    ids = rows.select(F.explode(F.array_union("s1", "s2")).alias("id")).distinct()
+    vocab = sorted(r["id"] for r in ids.limit(limit + 1).collect())
+    if len(vocab) > limit:
+        raise ValueError("too many distinct champions for a dense strength model")
+    return vocab
+
+
+def champion_strength_fit(spark: SparkSession, folder: str, l2: float = 0.5) -> DataFrame:
+    """One strength per champion from an L2-regularized logistic model of side-1 wins.
+
+    x_c is +1 when c is only on side 1, -1 when only on side 2. The objective is the summed
+    log loss plus ``l2 * sum(beta^2)`` with the intercept unpenalized; MLlib averages the loss
+    and applies ``regParam / 2 * sum(beta^2)``, so ``regParam = 2 * l2 / n`` is the same optimum.
+    """
+    from pyspark.ml.classification import LogisticRegression
+
+    games = read_games(spark, folder).where(F.col("winner").isin(1, 2))
+    rows = games.select((F.col("winner") == 1).cast("double").alias("label"),
+                        MD.side_ids(1).alias("s1"), MD.side_ids(2).alias("s2"))
+    vocab = _champion_vocabulary(rows)
+    lit_vocab = F.array(*[F.lit(v) for v in vocab])
+    x = F.transform(lit_vocab, lambda c: (
+        F.array_contains("s1", c).cast("double") - F.array_contains("s2", c).cast("double")))
+    data = rows.select("label", array_to_vector(x).alias("x")).persist()
+    n = data.count()
+    lr = LogisticRegression(featuresCol="x", labelCol="label", regParam=2 * l2 / n,
+                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                            maxIter=1000, tol=1e-12)
+    model = lr.fit(data)
+    data.unpersist()
+    coef = model.coefficients.toArray().tolist()
+    active = {r["id"] for r in rows.select(F.explode(F.array_union(
+        F.array_except("s1", "s2"), F.array_except("s2", "s1"))).alias("id")).distinct().collect()}
+    out = [(int(c), float(b)) for c, b in zip(vocab, coef) if c in active]
+    out.append((None, float(model.intercept)))
+    return spark.createDataFrame(out, "champion_id int, strength double")
+
+
+def lineup_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """Composition archetypes: each line-up becomes counts of the roles its champions play
+    (primary role weighted double) and is assigned to one of ``k`` k-means clusters."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import CountVectorizer
+
+    champions = read_table(spark, folder, "champions")
+    dim = champions.select("champion_id", "roles").limit(100_001).collect()
+    if len(dim) > 100_000:
+        raise ValueError("champion dimension too large to inline as a role lookup")
+    role_map = F.create_map(*[x for r in dim for x in (
+        F.lit(r["champion_id"]),
+        F.array(*[F.lit(t) for t in ((r["roles"][:1] * 2) + r["roles"][1:])] or [F.lit(None).cast("string")]),
+    )]) if dim else None
+    lu = L.team_lineups(read_games(spark, folder))
+    tokens = F.flatten(F.transform("items", lambda c: F.coalesce(
+        F.array_compact(F.element_at(role_map, c)), F.array(F.lit("unknown")))))
+    data = lu.withColumn("roles", tokens)
+    model = Pipeline(stages=[
+        CountVectorizer(inputCol="roles", outputCol="role_counts"),
+        KMeans(featuresCol="role_counts", predictionCol="cluster", k=k, seed=seed),
+    ]).fit(data)
+    return model.transform(data).select(
+        "gameId", "ingested_at", "side", "items", F.col("cluster").cast("int"))

@@ -101,3 +101,10 @@ def stratified_game_sample(spark: SparkSession, folder: str, fraction: float = 0
     u = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     draw = (F.pmod(u, F.lit(1 << 53)).cast("double") / float(1 << 53))
     return games.where(draw < fraction).select(*games.columns)
+
+
+def approx_frequent_pairs(spark: SparkSession, folder: str, theta: float = 0.01,
+                          eps: float = 0.001) -> DataFrame:
+    from pickwise.operators.sketches import heavy_pairs
+
+    return heavy_pairs(L.team_lineups(read_games(spark, folder)), theta, eps)
