@@ -253,3 +253,177 @@ STREAM_HOURLY_PICKS_SQL = f"""WITH h AS ({HOURLY_PICKS_SQL})
 SELECT window_start, champion_id, count(*)::BIGINT AS picks FROM h GROUP BY 1, 2"""
 
 DURATION_QUANTILE_ROWS_SQL = "SELECT seasonId, count(*)::BIGINT AS rows FROM games GROUP BY seasonId"
+
+# Every non-empty subset of each line-up (line-ups hold at most five ids: masks 1..31).
+SUBSETS_CTE = """
+subsets AS (
+  SELECT list_filter(items, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS items
+  FROM lineups, range(1, 32) AS r(m) WHERE m < (1 << len(items))
+)"""
+
+ALL_ITEMSETS_SQL = f"""WITH {LINEUPS_CTE}, {SUBSETS_CTE}
+SELECT items, count(*)::BIGINT AS freq FROM subsets GROUP BY items"""
+
+FREQUENT_ITEMSETS_SQL = f"""WITH {LINEUPS_CTE}, {SUBSETS_CTE}
+SELECT items, count(*)::BIGINT AS freq FROM subsets GROUP BY items HAVING count(*) >= {_MIN_COUNT}"""
+
+TOP_ITEMSETS_SQL = f"""WITH {LINEUPS_CTE}, {SUBSETS_CTE},
+f AS (SELECT items, count(*)::BIGINT AS freq FROM subsets GROUP BY items HAVING count(*) >= {_MIN_COUNT})
+SELECT CAST(row_number() OVER (ORDER BY len(items), freq DESC, items) AS INTEGER) AS rank, items, freq
+FROM f ORDER BY rank LIMIT 20"""
+
+TEAMMATE_ITEMSET_LISTING_SQL = f"""WITH {LINEUPS_CTE}, {SUBSETS_CTE},
+f AS (SELECT items, count(*)::BIGINT AS freq FROM subsets GROUP BY items)
+SELECT CAST(row_number() OVER (ORDER BY len(items), freq DESC, items) AS INTEGER) AS rank, items, freq
+FROM f ORDER BY rank LIMIT 10000"""
+
+_RULES = f"""f AS (SELECT items, count(*)::BIGINT AS freq FROM subsets GROUP BY items
+                   HAVING count(*) >= {_MIN_COUNT}),
+n AS (SELECT count(*) AS n FROM lineups),
+z AS (SELECT items AS z, freq AS fz, unnest(items) AS y FROM f WHERE len(items) >= 2),
+rules AS (
+  SELECT list_filter(z, lambda v: v <> y) AS antecedent, y AS consequent,
+         fz::DOUBLE / fx.freq AS confidence,
+         (fz::DOUBLE / fx.freq) / (fy.freq::DOUBLE / n.n) AS lift,
+         fz::DOUBLE / n.n AS support
+  FROM z JOIN f fx ON fx.items = list_filter(z, lambda v: v <> y)
+         JOIN f fy ON fy.items = [y], n
+  WHERE fz::DOUBLE / fx.freq >= 0.1)"""
+
+TEAMMATE_RULES_SQL = f"""WITH {LINEUPS_CTE}, {SUBSETS_CTE}, {_RULES}
+SELECT antecedent, consequent, confidence, lift, support FROM rules"""
+
+TOP_RULES_SQL = f"""WITH {LINEUPS_CTE}, {SUBSETS_CTE}, {_RULES}
+SELECT CAST(row_number() OVER (ORDER BY len(antecedent) DESC, confidence DESC, antecedent, consequent)
+            AS INTEGER) AS rank, antecedent, consequent, confidence
+FROM rules ORDER BY rank LIMIT 20"""
+
+TEAMMATE_PAIR_REPORT_SQL = f"""WITH {LINEUPS_CTE}, {PAIRS_CTE}
+SELECT item_a, item_b, count(*)::BIGINT AS freq FROM pairs GROUP BY item_a, item_b
+HAVING count(*) >= {_MIN_COUNT} AND count(*) > 1000"""
+
+_MATCH_PAIRS = f"""mb AS ({MATCH_BASKETS_SQL}),
+mp AS (
+  SELECT p.a AS item_a, p.b AS item_b FROM (
+    SELECT unnest(flatten(list_transform(generate_series(1, len(items)), lambda i:
+             list_transform(generate_series(i + 1, len(items)), lambda j: {{'a': items[i], 'b': items[j]}})))) AS p
+    FROM mb)),
+mpc AS (SELECT item_a, item_b, count(*)::BIGINT AS freq FROM mp GROUP BY item_a, item_b
+        HAVING count(*) >= (SELECT CAST(ceil(0.001 * count(*)) AS BIGINT) FROM mb))"""
+
+MATCHUP_PAIRS_SQL = f"""WITH {_MATCH_PAIRS}
+SELECT item_a, item_b, freq, (item_a LIKE '%*') = (item_b LIKE '%*') AS same_side FROM mpc"""
+
+MATCHUP_PAIR_REPORT_SQL = f"""WITH {_MATCH_PAIRS}
+SELECT item_a, item_b, freq FROM mpc WHERE freq > 500"""
+
+CROSS_SIDE_PAIRS_SQL = f"""WITH {_MATCH_PAIRS}
+SELECT CAST(CASE WHEN item_a LIKE '%*' THEN item_b ELSE item_a END AS INTEGER) AS side1_id,
+       CAST(rtrim(CASE WHEN item_a LIKE '%*' THEN item_a ELSE item_b END, '*') AS INTEGER) AS side2_id,
+       freq
+FROM mpc WHERE (item_a LIKE '%*') <> (item_b LIKE '%*')"""
+
+NAMED_MATCHUP_PAIRS_SQL = f"""WITH {_MATCH_PAIRS},
+c AS (SELECT CAST(CASE WHEN item_a LIKE '%*' THEN item_b ELSE item_a END AS INTEGER) AS plain_id,
+             CAST(rtrim(CASE WHEN item_a LIKE '%*' THEN item_a ELSE item_b END, '*') AS INTEGER) AS tagged_id,
+             freq
+      FROM mpc WHERE (item_a LIKE '%*') <> (item_b LIKE '%*') AND freq > 500)
+SELECT plain_id, tagged_id, freq, a.name AS plain_name, b.name AS tagged_name
+FROM c LEFT JOIN champions a ON a.champion_id = plain_id LEFT JOIN champions b ON b.champion_id = tagged_id"""
+
+NAMED_PAIRS_SQL = f"""WITH {LINEUPS_CTE}, {PAIRS_CTE},
+t AS (SELECT item_a, item_b, count(*)::BIGINT AS freq FROM pairs GROUP BY item_a, item_b
+      HAVING count(*) >= {_MIN_COUNT})
+SELECT item_a, item_b, freq, a.name AS name_a, b.name AS name_b
+FROM t LEFT JOIN champions a ON a.champion_id = item_a LEFT JOIN champions b ON b.champion_id = item_b"""
+
+SEASONAL_FREQUENT_PAIRS_SQL = f"""WITH {LINEUPS_CTE}, {PAIRS_CTE},
+n AS (SELECT seasonId, count(*) AS lineups FROM lineups GROUP BY seasonId),
+c AS (SELECT seasonId, item_a, item_b, count(*)::BIGINT AS freq FROM pairs GROUP BY seasonId, item_a, item_b)
+SELECT c.seasonId, item_a, item_b, freq, n.lineups::BIGINT AS lineups
+FROM c JOIN n ON c.seasonId IS NOT DISTINCT FROM n.seasonId
+WHERE freq >= greatest(1, CAST(ceil(0.001 * n.lineups) AS BIGINT))"""
+
+WIN_RATE_INTERVALS_SQL = f"""WITH {LINEUPS_CTE},
+r AS (SELECT item AS champion_id, count(won)::BIGINT AS games, count_if(coalesce(won, false))::BIGINT AS wins
+      FROM (SELECT unnest(items) AS item, won FROM lineups) GROUP BY item HAVING count(won) > 0),
+p AS (SELECT *, wins::DOUBLE / games AS p, 1.959964 AS z FROM r)
+SELECT champion_id, games, wins, p AS win_rate,
+       greatest(0.0, (p + z * z / (2 * games) - z * sqrt(p * (1 - p) / games + z * z / (4 * games * games)))
+                     / (1 + z * z / games)) AS lower,
+       least(1.0, (p + z * z / (2 * games) + z * sqrt(p * (1 - p) / games + z * z / (4 * games * games)))
+                  / (1 + z * z / games)) AS upper
+FROM p"""
+
+CANDIDATE_WIN_RATE_LINES_SQL = f"""WITH {LINEUPS_CTE},
+cand AS (SELECT set_id, list_filter(items, lambda x, i: x IS NOT NULL AND list_position(items, x) = i) AS shown
+         FROM candidate_sets),
+c AS (SELECT set_id, shown, count(l.won) AS games, count_if(coalesce(l.won, false)) AS wins
+      FROM cand LEFT JOIN lineups l ON len(shown) > 0 AND list_has_all(l.items, shown)
+      GROUP BY set_id, shown)
+SELECT set_id, CASE WHEN games > 0 THEN 'winning rate of ' || array_to_string(shown, ' ') || ' is '
+       || CAST(round(CAST(wins AS DECIMAL(38, 18)) / games, 6) AS DECIMAL(38, 6)) END AS line
+FROM c"""
+
+POSITIONAL_FIELDS_SQL = """
+SELECT file_name, line_no, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields,
+       string_split(line, ',') AS fields FROM game_lines"""
+
+GAME_FEATURES_SQL = """
+SELECT gameId, ingested_at, (winner - 1)::DOUBLE AS label,
+       [firstBlood, firstTower, firstInhibitor, firstBaron, firstDragon, firstRiftHerald,
+        t1_towerKills - t2_towerKills + 20, t1_inhibitorKills - t2_inhibitorKills + 20,
+        t1_baronKills - t2_baronKills + 20, t1_dragonKills - t2_dragonKills + 20,
+        t1_riftHeraldKills - t2_riftHeraldKills + 20] AS features
+FROM games
+WHERE winner IN (1, 2) AND firstBlood IS NOT NULL AND firstTower IS NOT NULL
+  AND firstInhibitor IS NOT NULL AND firstBaron IS NOT NULL AND firstDragon IS NOT NULL
+  AND firstRiftHerald IS NOT NULL
+  AND t1_towerKills IS NOT NULL AND t1_inhibitorKills IS NOT NULL AND t1_baronKills IS NOT NULL
+  AND t1_dragonKills IS NOT NULL AND t1_riftHeraldKills IS NOT NULL
+  AND t2_towerKills IS NOT NULL AND t2_inhibitorKills IS NOT NULL AND t2_baronKills IS NOT NULL
+  AND t2_dragonKills IS NOT NULL AND t2_riftHeraldKills IS NOT NULL"""
+
+HOLDOUT_ASSIGNMENT_SQL = f"""
+SELECT ordinal, gameId, ingested_at, CASE WHEN ordinal < 40000 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT gameId, ingested_at,
+             (row_number() OVER (ORDER BY gameId, ingested_at) - 1)::BIGINT AS ordinal
+      FROM ({GAME_FEATURES_SQL}))"""
+
+# Multinomial naive Bayes in closed form (smoothing 0.5, two classes, eleven features).
+_NB = f"""numbered AS (
+  SELECT (row_number() OVER (ORDER BY gameId, ingested_at) - 1)::BIGINT AS ordinal, gameId, label, features
+  FROM ({GAME_FEATURES_SQL})),
+train AS (SELECT * FROM numbered WHERE ordinal < 40000),
+test AS (SELECT * FROM numbered WHERE ordinal >= 40000),
+cls AS (SELECT label, count(*) AS n_c FROM train GROUP BY label),
+sums AS (SELECT label, j, sum(features[j]) AS s FROM train, range(1, 12) AS r(j) GROUP BY label, j),
+tot AS (SELECT label, sum(s) AS total FROM sums GROUP BY label),
+theta AS (SELECT sums.label, j, ln((s + 0.5) / (total + 11 * 0.5)) AS lt FROM sums JOIN tot USING (label)),
+prior AS (SELECT label, ln((n_c + 0.5) / ((SELECT sum(n_c) FROM cls) + 2 * 0.5)) AS lp FROM cls),
+scores AS (
+  SELECT t.ordinal, t.gameId, t.label, p.label AS cls, p.lp + sum(t.features[th.j] * th.lt) AS score
+  FROM test t, prior p JOIN theta th ON th.label = p.label
+  GROUP BY t.ordinal, t.gameId, t.label, p.label, p.lp),
+pred AS (
+  SELECT ordinal, gameId, label,
+         max(score) FILTER (WHERE cls = 0) AS s0, max(score) FILTER (WHERE cls = 1) AS s1
+  FROM scores GROUP BY ordinal, gameId, label)"""
+
+NAIVE_BAYES_MODEL_SQL = f"""WITH {_NB}
+SELECT p.label, c.n_c::BIGINT AS n_rows, p.lp AS log_prior,
+       list(th.lt ORDER BY th.j) AS log_theta
+FROM prior p JOIN cls c USING (label) JOIN theta th ON th.label = p.label
+GROUP BY p.label, c.n_c, p.lp"""
+
+NAIVE_BAYES_PREDICTIONS_SQL = f"""WITH {_NB}
+SELECT ordinal, gameId, label, 1 / (1 + exp(s1 - s0)) AS prob_0, 1 / (1 + exp(s0 - s1)) AS prob_1,
+       CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM pred"""
+
+NAIVE_BAYES_CONFUSION_SQL = f"""WITH {_NB},
+p AS (SELECT label, CASE WHEN s1 > s0 THEN 1.0 ELSE 0.0 END AS prediction FROM pred),
+cells AS (SELECT a.l AS label, b.p AS prediction FROM (VALUES (0.0), (1.0)) a(l), (VALUES (0.0), (1.0)) b(p))
+SELECT cells.label::DOUBLE AS label, cells.prediction::DOUBLE AS prediction, count(p.label)::BIGINT AS rows
+FROM cells LEFT JOIN p ON p.label = cells.label AND p.prediction = cells.prediction
+GROUP BY cells.label, cells.prediction"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from pickwise.plans import export_jobs as EX
 from pickwise.plans import feed_jobs as FD
 from pickwise.plans import mining_jobs as MJ
+from pickwise.plans import model_jobs as ML
 from pickwise.plans import outcome_jobs as OJ
 from pickwise.plans import reference_sql as R
 from pickwise.plans import stats_jobs as ST
@@ -38,6 +40,35 @@ CASES = {
     "unknown_champions": (FD.unknown_champions, R.UNKNOWN_CHAMPIONS_SQL),
     "repeated_delivery_report": (FD.repeated_delivery_report, R.REPEATED_DELIVERY_REPORT_SQL),
     "games_current_versions": (FD.games_current_versions, R.GAMES_CURRENT_VERSIONS_SQL),
+    "frequent_itemsets": (MJ.frequent_itemsets, R.FREQUENT_ITEMSETS_SQL),
+    "frequent_itemsets_apriori": (lambda s, d: MJ.frequent_itemsets(s, d, method="apriori"),
+                                  R.FREQUENT_ITEMSETS_SQL),
+    "all_itemsets": (MJ.all_itemsets, R.ALL_ITEMSETS_SQL),
+    "top_itemsets": (MJ.top_itemsets, R.TOP_ITEMSETS_SQL),
+    "teammate_itemset_listing": (MJ.teammate_itemset_listing, R.TEAMMATE_ITEMSET_LISTING_SQL),
+    "teammate_rules": (MJ.teammate_rules, R.TEAMMATE_RULES_SQL),
+    "top_rules": (MJ.top_rules, R.TOP_RULES_SQL),
+    "teammate_pair_report": (MJ.teammate_pair_report, R.TEAMMATE_PAIR_REPORT_SQL),
+    "matchup_pairs": (MJ.matchup_pairs, R.MATCHUP_PAIRS_SQL),
+    "matchup_pair_report": (MJ.matchup_pair_report, R.MATCHUP_PAIR_REPORT_SQL),
+    "cross_side_pairs": (MJ.cross_side_pairs, R.CROSS_SIDE_PAIRS_SQL),
+    "named_pairs": (MJ.named_pairs, R.NAMED_PAIRS_SQL),
+    "named_matchup_pairs": (MJ.named_matchup_pairs, R.NAMED_MATCHUP_PAIRS_SQL),
+    "seasonal_frequent_pairs": (MJ.seasonal_frequent_pairs, R.SEASONAL_FREQUENT_PAIRS_SQL),
+    "win_rate_intervals": (OJ.win_rate_intervals, R.WIN_RATE_INTERVALS_SQL),
+    "candidate_win_rate_lines": (OJ.candidate_win_rate_lines, R.CANDIDATE_WIN_RATE_LINES_SQL),
+    "positional_fields": (EX.positional_fields, R.POSITIONAL_FIELDS_SQL),
+    "game_features": (ML.game_features, R.GAME_FEATURES_SQL),
+    "holdout_assignment": (ML.holdout_assignment, R.HOLDOUT_ASSIGNMENT_SQL),
+    "naive_bayes_model": (ML.naive_bayes_model, R.NAIVE_BAYES_MODEL_SQL),
+    "naive_bayes_model_1000": (lambda s, d: ML.naive_bayes_model(s, d, train_rows=1000),
+                               R.NAIVE_BAYES_MODEL_SQL.replace("< 40000", "< 1000")),
+    "naive_bayes_predictions_1000": (
+        lambda s, d: ML.naive_bayes_predictions(s, d, train_rows=1000),
+        R.NAIVE_BAYES_PREDICTIONS_SQL.replace("< 40000", "< 1000").replace(">= 40000", ">= 1000")),
+    "naive_bayes_confusion_1000": (
+        lambda s, d: ML.naive_bayes_confusion(s, d, train_rows=1000),
+        R.NAIVE_BAYES_CONFUSION_SQL.replace("< 40000", "< 1000").replace(">= 40000", ">= 1000")),
 }
 
 
@@ -46,4 +77,5 @@ CASES = {
 def test_job_matches_reference_sql(spark, request, folder, name):
     job, sql = CASES[name]
     path = request.getfixturevalue(folder)
-    assert_same_rows(job(spark, path), duck_rows(path, sql))
+    places = 6 if name.startswith("naive_bayes") else 9
+    assert_same_rows(job(spark, path), duck_rows(path, sql), places)
