@@ -43,6 +43,11 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
