@@ -95,9 +95,8 @@ def hourly_picks(feed: DataFrame, table: str, late_table: str, checkpoint: str,
     on_time = framed.where(F.col("ingested_at") < F.col("deadline"))
     per_side = [basket(*pick_columns(s)) for s in SIDES]
     picks = (
-        on_time.select("deadline", "window_start",
-                       F.explode(F.concat(*per_side)).alias("champion_id"))
-        .withWatermark("deadline", f"{1 + lateness_hours} hours")
+        on_time.withWatermark("deadline", f"{1 + lateness_hours} hours")
+        .select("deadline", "window_start", F.explode(F.concat(*per_side)).alias("champion_id"))
         .groupBy("deadline", "window_start", "champion_id").agg(F.count(F.lit(1)).alias("picks"))
         .select("window_start", "champion_id", "picks")
     )
