@@ -12,10 +12,10 @@ partial aggregation merges a hot item's rows inside each task, a champion presen
 all baskets costs no more than any other key. The frequent sets of one level are bounded by
 ``C(width, k) / min_support``, which bounds what is broadcast; the row count is checked too.
 
-The default engine is MLlib's FP-Growth in its parallel form (PFP): transactions are sharded
-by item group and each group grows a compressed conditional tree, so a hot item's group holds
-short prefixes only. It ran 2-4x faster than the DataFrame Apriori on our line-up data and gives
-identical itemsets; ``method="apriori"`` keeps the pure DataFrame plan.
+MLlib's FP-Growth in its parallel form (PFP) is available as ``method="fpgrowth"`` and gives
+identical itemsets; on the match feed the DataFrame Apriori ran 2-6x faster, since its levels
+are plain partial aggregates that use every core, while PFP builds one conditional tree per
+item group.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def _keep_candidates(combos: DataFrame, prev: DataFrame, k: int) -> DataFrame:
 
 
 def mine_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int | None = None,
-                  items_col: str = "items", method: str = "fpgrowth") -> Mined:
+                  items_col: str = "items", method: str = "apriori") -> Mined:
     """Frequent itemsets of every size (or up to ``max_size``) with their counts."""
     b = _baskets(baskets, items_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -112,7 +112,11 @@ def _fpgrowth(b: DataFrame, n: int, mc: int, width: int) -> DataFrame:
     from pyspark.ml.fpm import FPGrowth
 
     support = (mc - 0.5) / n if n else 1.0  # MLlib takes a fraction; this lands on ceil = mc
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(b)
+    parallelism = b.sparkSession.sparkContext.defaultParallelism
+    if b.rdd.getNumPartitions() < parallelism:
+        b = b.repartition(parallelism)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0,
+                     numPartitions=parallelism).fit(b)
     out = (
         model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
         .where(F.size("items") <= width)
@@ -123,7 +127,7 @@ def _fpgrowth(b: DataFrame, n: int, mc: int, width: int) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int | None = None,
-                      items_col: str = "items", method: str = "fpgrowth") -> DataFrame:
+                      items_col: str = "items", method: str = "apriori") -> DataFrame:
     return mine_itemsets(baskets, min_support, max_size, items_col, method).itemsets
 
 
