@@ -64,24 +64,29 @@ def _masked(arr: str, mask_filter: str) -> str:
     return f"transform({masks}, m -> filter({arr}, (x, i) -> (shiftright(m, i) & 1) = 1))"
 
 
-def combinations(items: str, k: int) -> Column:
-    """All k-element combinations of a sorted, distinct array column, each in sorted order."""
+def combinations(items: str, k: int, max_width: int | None = None) -> Column:
+    """All k-element combinations of a sorted, distinct array column, each in sorted order.
+
+    ``max_width``, when known, drops the branch for baskets wider than ``MASK_WIDTH``.
+    """
     arr = _name(items)
+    wide = "" if max_width is not None and max_width <= MASK_WIDTH else \
+        f"WHEN size({arr}) > {MASK_WIDTH} THEN {_grown_combinations(arr, k)} "
     return F.expr(
-        f"CASE WHEN size({arr}) < {k} THEN array() "
-        f"WHEN size({arr}) <= {MASK_WIDTH} THEN {_masked(arr, f'bit_count(m) = {k}')} "
-        f"ELSE {_grown_combinations(arr, k)} END"
+        f"CASE WHEN size({arr}) < {k} THEN array() {wide}"
+        f"ELSE {_masked(arr, f'bit_count(m) = {k}')} END"
     )
 
 
-def subsets(items: str, max_size: int) -> Column:
+def subsets(items: str, max_size: int, max_width: int | None = None) -> Column:
     """All non-empty combinations of a sorted, distinct array column up to ``max_size`` items."""
     arr = _name(items)
     grown = "concat(" + ", ".join(_grown_combinations(arr, k) for k in range(1, max_size + 1)) + ")"
+    wide = "" if max_width is not None and max_width <= MASK_WIDTH else \
+        f"WHEN size({arr}) > {MASK_WIDTH} THEN {grown} "
     return F.expr(
-        f"CASE WHEN size({arr}) = 0 THEN array() "
-        f"WHEN size({arr}) <= {MASK_WIDTH} THEN {_masked(arr, f'bit_count(m) <= {max_size}')} "
-        f"ELSE {grown} END"
+        f"CASE WHEN size({arr}) = 0 THEN array() {wide}"
+        f"ELSE {_masked(arr, f'bit_count(m) <= {max_size}')} END"
     )
 
 

@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.config import BROADCAST_ROW_LIMIT
+from pickwise.config import BROADCAST_ROW_LIMIT, checkpoint_root
 from pickwise.functions.baskets import combinations, pairs, subsets
 
 def min_count(n: int, min_support: float) -> int:
@@ -46,6 +46,14 @@ def _baskets(baskets: DataFrame, items_col: str) -> DataFrame:
     return baskets.select(F.col(items_col).alias("items")).where(F.col("items").isNotNull())
 
 
+def _spread(b: DataFrame) -> DataFrame:
+    """Spread baskets over every core when the scan yields fewer splits than cores: generating
+    combinations is CPU-bound, and a round-robin shuffle of small arrays is cheap. Large inputs
+    already have more splits than cores and are left as they are."""
+    parallelism = b.sparkSession.sparkContext.defaultParallelism
+    return b.repartition(parallelism) if b.rdd.getNumPartitions() < parallelism else b
+
+
 def _keep_candidates(combos: DataFrame, prev: DataFrame, k: int) -> DataFrame:
     """Keep k-combinations whose first and last k-1 items are both frequent (Apriori).
 
@@ -66,7 +74,8 @@ def _keep_candidates(combos: DataFrame, prev: DataFrame, k: int) -> DataFrame:
 def mine_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int | None = None,
                   items_col: str = "items", method: str = "apriori") -> Mined:
     """Frequent itemsets of every size (or up to ``max_size``) with their counts."""
-    b = _baskets(baskets, items_col).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(baskets.sparkSession)
+    b = _spread(_baskets(baskets, items_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = b.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
         n, width = int(stats["n"]), int(stats["w"] or 0)
@@ -83,20 +92,21 @@ def mine_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int
             .groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
             .where(F.col("freq") >= mc)
             .select(F.array("item").alias("items"), "freq")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .checkpoint(eager=True)
         )
         levels.append(prev)
         for k in range(2, width + 1):
             combos = b.where(F.size("items") >= k).select(
-                F.explode(combinations("items", k)).alias("items"))
+                F.explode(combinations("items", k, width)).alias("items"))
+            # Each level is checkpointed: the next level refers to it twice, so without a cut
+            # the plan would double in size with every level.
             level = (
                 _keep_candidates(combos, prev, k)
                 .groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
                 .where(F.col("freq") >= mc)
-                .persist(StorageLevel.MEMORY_AND_DISK)
+                .checkpoint(eager=True)
             )
             if level.isEmpty():
-                level.unpersist()
                 break
             levels.append(level)
             prev = level
@@ -113,8 +123,6 @@ def _fpgrowth(b: DataFrame, n: int, mc: int, width: int) -> DataFrame:
 
     support = (mc - 0.5) / n if n else 1.0  # MLlib takes a fraction; this lands on ceil = mc
     parallelism = b.sparkSession.sparkContext.defaultParallelism
-    if b.rdd.getNumPartitions() < parallelism:
-        b = b.repartition(parallelism)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0,
                      numPartitions=parallelism).fit(b)
     out = (
@@ -195,13 +203,13 @@ def all_itemsets(baskets: DataFrame, max_size: int | None = None, items_col: str
     task before the shuffle. Give ``max_size`` for wide baskets: a basket of width w has
     2^w - 1 subsets.
     """
-    b = _baskets(baskets, items_col)
+    b = _spread(_baskets(baskets, items_col))
     width = b.agg(F.max(F.size("items"))).first()[0] or 0
     k = width if max_size is None else min(width, max_size)
     if k == 0:
         return b.sparkSession.createDataFrame([], "items array<int>, freq bigint")
     return (
-        b.select(F.explode(subsets("items", k)).alias("items"))
+        b.select(F.explode(subsets("items", k, width)).alias("items"))
         .groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
     )
 
