@@ -97,7 +97,7 @@ def stratified_game_sample(spark: SparkSession, folder: str, fraction: float = 0
     and input give the same sample on any partitioning and after a lost task is rerun; exact
     copies of a row sit at different positions and are drawn separately.
     """
-    games = read_games(spark, folder)
+    games = read_games(spark, folder, spread=False)
     u = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     draw = (F.pmod(u, F.lit(1 << 53)).cast("double") / float(1 << 53))
     return games.where(draw < fraction).select(*games.columns)

@@ -56,5 +56,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_games(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "games")
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over every core when it yields fewer splits than cores.
+
+    A single large row group is read by one task, and line-up, pair and subset generation is
+    CPU-bound; a round-robin shuffle of the projected columns is cheap next to it. Scans of
+    large tables already have more splits than cores and are returned unchanged. Column pruning
+    and filters still reach the scan below the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_games(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    games = read_table(spark, folder, "games")
+    return spread_splits(games) if spread else games
