@@ -1,7 +1,7 @@
 """Jobs over line-ups and match baskets: frequent sets, pairs, rules and their reports.
 
 Each job takes ``(spark, folder)``, reads the tables it needs by column name from that folder,
-and returns a DataFrame. Thresholds default to the values the original analysis used.
+and returns a DataFrame. Thresholds default to support 0.001, confidence 0.1 and the pair cutoffs 1000 and 500.
 """
 
 from __future__ import annotations

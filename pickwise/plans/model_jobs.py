@@ -3,6 +3,8 @@ confusion, accuracy), random forest, neural network, draft model, strength fit,
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pickwise.operators.ordinal import with_ordinal
 from pickwise.sources.tables import read_games, read_table
 
 TRAIN_ROWS = 40_000
+LOG = logging.getLogger("pickwise")
 
 
 def game_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +69,7 @@ def winner_holdout_accuracy(spark: SparkSession, folder: str, train_rows: int =
     """The whole prediction job: train and test counts, correct predictions and accuracy.
 
     Usable rows need a winner of 1 or 2 and all ten counters; the number of rows left out is
-    reported as ``left_out`` in the job's log line.
+    written to the ``pickwise`` log.
     """
     games = read_games(spark, folder)
     data = MD.as_vectors(numbered_features(games, train_rows, require_firsts=False))
@@ -75,6 +78,9 @@ def winner_holdout_accuracy(spark: SparkSession, folder: str, train_rows: int =
     fit = MD.fit_naive_bayes(train)
     acc = MD.accuracy(MD.scored(fit.model, test))
     n_train = int(sum(fit.counts.values()))
+    usable_rows = MD.usable(games, require_firsts=False).count()
+    LOG.info("winner model: %d rows left out as unusable of %d", games.count() - usable_rows,
+             games.count())
     return acc.select(F.lit(n_train).cast("long").alias("train_rows"), "test_rows", "correct", "accuracy")
 
 
