@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickwise.config import scratch_path
 from pickwise.sources import exports as X
 from pickwise.sources.tables import read_table
 
@@ -13,10 +14,11 @@ def positional_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_game_exports(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Valid export lines as typed values; with ``table_path`` also written as a match table."""
+    """Valid export lines as typed values, also written as a match table (one column per
+    field) at ``table_path`` or in a fresh folder below the checkpoint root; a rerun on the same
+    path replaces the table."""
     loaded = X.load_exports(read_table(spark, folder, "game_lines"))
-    if table_path:
-        X.write_matches(loaded, table_path)
+    X.write_matches(loaded, table_path or scratch_path(spark, "loaded_games"))
     return loaded
 
 
