@@ -117,7 +117,7 @@ def decode_column(ranks_file: str) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         tree = encoder(ranks_file)
-        return pa.array([None if x is None else tree.decode(x) for x in ids.to_pylist()], pa.string())
+        return pa.array((tree.decode(x.as_py()) if x.is_valid else None for x in ids), pa.string())
 
     return decode
 

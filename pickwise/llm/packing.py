@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,39 @@ def _tokenizer(file: str) -> Tokenizer:
     return Tokenizer.from_file(file)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else the next free one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def word_ids(strings: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    """Ids of each string, as little-endian 32-bit numbers.
+
+    Words of Latin letters go straight to the vocabulary's merges, since nothing splits them and only
+    their case changes; the rest takes the whole way.
+    """
+    merges, out, rest = tokenizer.model, [b""] * len(strings), []
+    for i, word in enumerate(strings):
+        if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+            out[i] = pack("<%dI" % len(found := merges.tokenize(letters)), *[t.id for t in found])
+        else:
+            rest.append(i)
+    for i, found in zip(rest, tokenizer.encode_batch_fast([strings[i] for i in rest], add_special_tokens=False), strict=True):
+        out[i] = pack("<%dI" % len(found.ids), *found.ids)
+    return out
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], file: str, end_id: int, size: int) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, size=16 << 20):
+    for batch in portions(batches):
         words = find_words(batch.column(batch.schema.get_field_index("text")), cut_signs=True)
         strings, place = distinct(words, words.hashes(fold_case=False))
-        encoded = _tokenizer(file).encode_batch_fast(strings, add_special_tokens=False)
-        ids = [np.array(x.ids, "<u4").tobytes() for x in encoded]
+        ids = word_ids(strings, _tokenizer(file))
         end, row, piece, start, length, crc = np.uint32(end_id).tobytes(), [], [], [], [], []
         begin = 0
         for i, stop in enumerate(words.ends.tolist()):
@@ -180,7 +208,7 @@ def slots(sequences: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int,
     return rows
 
 
-def pack(spark: SparkSession, pieces: DataFrame, size: int) -> DataFrame:
+def pack_pieces(spark: SparkSession, pieces: DataFrame, size: int) -> DataFrame:
     """Add sequence_id and offset to pieces with a length, a doc_id and a piece number.
 
     The pieces are written to the session's checkpoint folder first, as they are read three times.
@@ -222,4 +250,4 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_texts(spark: SparkSession, documents: DataFrame, size: int = 4096) -> DataFrame:
     texts = documents.select("doc_id", "text")
     pieces = token_pieces(texts, tokenizer_file("word_bpe_49k.json"), end_id=1, size=size)
-    return pack(spark, pieces, size).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack_pieces(spark, pieces, size).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
