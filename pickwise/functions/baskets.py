@@ -7,6 +7,7 @@ they run inside the JVM with no Python worker.
 from __future__ import annotations
 
 import re
+from itertools import combinations as positions_of
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def untag(item, tag: str = SIDE2_TAG) -> Column:
     return F.regexp_replace(_col(item), re.escape(tag) + "$", "").cast("int")
 
 
-# Baskets up to this width enumerate their subsets as bit masks (at most 2^width masks);
-# wider baskets grow combinations one item at a time instead.
+# Baskets up to this width enumerate their subsets by position; wider baskets grow combinations
+# one item at a time instead.
 MASK_WIDTH = 12
 
 
@@ -64,6 +65,15 @@ def _masked(arr: str, mask_filter: str) -> str:
     return f"transform({masks}, m -> filter({arr}, (x, i) -> (shiftright(m, i) & 1) = 1))"
 
 
+def _placed(arr: str, k: int, width: int) -> str:
+    """The items at every k ascending positions of the array that exist."""
+    places = ", ".join(f"array({', '.join(map(str, p))})" for p in positions_of(range(width), k))
+    if not places:
+        return "array()"
+    inside = f"filter(array({places}), p -> p[{k - 1}] < size({arr}))"
+    return f"transform({inside}, p -> array({', '.join(f'{arr}[p[{i}]]' for i in range(k))}))"
+
+
 def combinations(items: str, k: int, max_width: int | None = None) -> Column:
     """All k-element combinations of a sorted, distinct array column, each in sorted order.
 
@@ -74,7 +84,7 @@ def combinations(items: str, k: int, max_width: int | None = None) -> Column:
         f"WHEN size({arr}) > {MASK_WIDTH} THEN {_grown_combinations(arr, k)} "
     return F.expr(
         f"CASE WHEN size({arr}) < {k} THEN array() {wide}"
-        f"ELSE {_masked(arr, f'bit_count(m) = {k}')} END"
+        f"ELSE {_placed(arr, k, MASK_WIDTH if max_width is None else min(max_width, MASK_WIDTH))} END"
     )
 
 
@@ -114,8 +124,3 @@ def cross_pairs(left, right, a: str = "champion_id", b: str = "opponent_id") ->
             ),
         )
     )
-
-
-def contains_all(items, wanted) -> Column:
-    """True when ``items`` holds every element of ``wanted``, in any order."""
-    return F.size(F.array_except(_col(wanted), _col(items))) == 0

@@ -1,9 +1,6 @@
-"""Champion-level graphs derived from the feed: head-to-head PageRank, synergy communities and
-a sequential Elo rating.
+"""Graphs derived from the feed: head-to-head PageRank and synergy communities.
 
-The heavy part of each (turning every match into weighted edges or rating updates) runs as
-Spark jobs over the whole feed. The graphs themselves have one node per champion, so their
-size is bounded by the champion dimension, not by the number of matches.
+Turning matches into weighted edges and following the edges both run as Spark jobs.
 """
 
 from __future__ import annotations
@@ -11,12 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.config import checkpoint_root
 from pickwise.functions.baskets import basket, cross_pairs
 from pickwise.sources.tables import pick_columns
 
-# Largest node count a driver-side PageRank solve accepts (n x n dense transition matrix).
-MAX_RANK_NODES = 20_000
-
 
 def loss_edges(games: DataFrame) -> DataFrame:
     """w(a -> b): decided rows where a was on the losing side and b != a on the winning side."""
@@ -30,32 +25,31 @@ def loss_edges(games: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(nodes: list[int], edges: list[tuple[int, int, int]], damping: float = 0.85,
-             tol: float = 1e-13, max_iter: int = 10_000) -> dict[int, float]:
-    """Weighted PageRank with dangling mass spread evenly, iterated to a fixed point."""
-    import numpy as np
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
+             max_rounds: int = 200) -> DataFrame:
+    """Weighted PageRank (``node, score``) over edges ``src, dst, w``.
 
-    n = len(nodes)
-    if n == 0:
-        return {}
-    if n > MAX_RANK_NODES:
-        raise ValueError(f"{n} nodes exceed the driver-side solve limit {MAX_RANK_NODES}")
-    index = {v: i for i, v in enumerate(nodes)}
-    m = np.zeros((n, n))
-    for a, b, w in edges:
-        m[index[a], index[b]] += w
-    out = m.sum(axis=1)
-    dangling = out == 0
-    trans = np.divide(m, out[:, None], out=np.zeros_like(m), where=~dangling[:, None])
-    score = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        nxt = (1 - damping) / n + damping * (score @ trans + score[dangling].sum() / n)
-        nxt /= nxt.sum()
-        if np.abs(nxt - score).max() < tol:
-            score = nxt
+    Each round joins the scores to the edges and sums what arrives; nodes without a way out
+    spread theirs evenly. Rounds stop when no score moves by more than ``tolerance`` of itself.
+    """
+    checkpoint_root(nodes.sparkSession)
+    n = nodes.count()
+    out = edges.groupBy("src").agg(F.sum("w").alias("total"))
+    shares = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("share")).checkpoint()
+    scores = nodes.join(out, F.col("node") == F.col("src"), "left").select(
+        "node", F.col("total").isNull().alias("ends"), F.lit(1.0 / max(n, 1)).alias("score")).checkpoint()
+    for _ in range(max_rounds):
+        loose = scores.where("ends").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        arriving = shares.join(scores, F.col("src") == F.col("node")).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("share") * F.col("score")).alias("got"))
+        score = (1 - damping) / max(n, 1) + damping * (F.coalesce("got", F.lit(0.0)) + loose / max(n, 1))
+        after = scores.join(arriving, "node", "left").select(
+            "node", "ends", score.alias("score"), F.abs(score / F.col("score") - 1).alias("moved")).checkpoint()
+        moved = after.agg(F.max("moved")).first()[0]
+        scores = after.drop("moved")
+        if moved is None or moved < tolerance:
             break
-        score = nxt
-    return {v: float(score[i]) for v, i in index.items()}
+    return scores.select("node", "score")
 
 
 def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:

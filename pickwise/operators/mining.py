@@ -46,14 +46,6 @@ def _baskets(baskets: DataFrame, items_col: str) -> DataFrame:
     return baskets.select(F.col(items_col).alias("items")).where(F.col("items").isNotNull())
 
 
-def _spread(b: DataFrame) -> DataFrame:
-    """Spread baskets over every core when the scan yields fewer splits than cores: generating
-    combinations is CPU-bound, and a round-robin shuffle of small arrays is cheap. Large inputs
-    already have more splits than cores and are left as they are."""
-    parallelism = b.sparkSession.sparkContext.defaultParallelism
-    return b.repartition(parallelism) if b.rdd.getNumPartitions() < parallelism else b
-
-
 def _keep_candidates(combos: DataFrame, prev: DataFrame, k: int) -> DataFrame:
     """Keep k-combinations whose first and last k-1 items are both frequent (Apriori).
 
@@ -75,15 +67,14 @@ def mine_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int
                   items_col: str = "items", method: str = "apriori") -> Mined:
     """Frequent itemsets of every size (or up to ``max_size``) with their counts."""
     checkpoint_root(baskets.sparkSession)
-    b = _spread(_baskets(baskets, items_col)).persist(StorageLevel.MEMORY_AND_DISK)
+    b = _baskets(baskets, items_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = b.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
         n, width = int(stats["n"]), int(stats["w"] or 0)
         mc = min_count(n, min_support)
-        if max_size is not None:
-            width = min(width, max_size)
+        largest = width if max_size is None else min(width, max_size)
         if method == "fpgrowth":
-            return Mined(_fpgrowth(b, n, mc, width), n, mc)
+            return Mined(_fpgrowth(b, n, mc, largest), n, mc)
         if method != "apriori":
             raise ValueError(f"unknown mining method {method!r}")
         levels = []
@@ -95,7 +86,7 @@ def mine_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int
             .checkpoint(eager=True)
         )
         levels.append(prev)
-        for k in range(2, width + 1):
+        for k in range(2, largest + 1):
             combos = b.where(F.size("items") >= k).select(
                 F.explode(combinations("items", k, width)).alias("items"))
             # Each level is checkpointed: the next level refers to it twice, so without a cut
@@ -203,7 +194,7 @@ def all_itemsets(baskets: DataFrame, max_size: int | None = None, items_col: str
     task before the shuffle. Give ``max_size`` for wide baskets: a basket of width w has
     2^w - 1 subsets.
     """
-    b = _spread(_baskets(baskets, items_col))
+    b = _baskets(baskets, items_col)
     width = b.agg(F.max(F.size("items"))).first()[0] or 0
     k = width if max_size is None else min(width, max_size)
     if k == 0:

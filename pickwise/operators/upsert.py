@@ -2,9 +2,9 @@
 
 The table is a series of immutable snapshots ``<target>/v=<n>``; a snapshot becomes current
 only when its commit record ``<target>/_commits/<n>`` is written, after the data. A run that
-stops half way leaves the last committed snapshot untouched and is simply run again. Each
-commit records the latest ``ingested_at`` merged so far, so the next run reads only newer
-rows; an older or repeated batch changes nothing because the latest delivery always wins.
+stops half way leaves the last committed snapshot untouched and is simply run again. Rows may
+come in any order: the latest delivery of a match always wins, so a late row of a new match is
+kept and an older or repeated one changes nothing.
 """
 
 from __future__ import annotations
@@ -23,31 +23,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed(spark: SparkSession, target: str) -> tuple[int, str | None]:
-    """Latest committed version number and its high-water mark in
-    microseconds (0, None when empty)."""
+def _committed(spark: SparkSession, target: str) -> int:
+    """Latest committed version number, 0 when there is none."""
     fs, p = _fs(spark, f"{target}/_commits")
     if not fs.exists(p):
-        return 0, None
+        return 0
     best = 0
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.isdigit() and fs.exists(st.getPath().suffix("/_SUCCESS")):
             best = max(best, int(name))
-    if best == 0:
-        return 0, None
-    text = spark.read.text(f"{target}/_commits/{best}").first()[0]
-    return best, json.loads(text)["high_water"]
+    return best
 
 
-def _commit(spark: SparkSession, target: str, version: int, high_water: int | None, epoch: int | None) -> None:
-    record = json.dumps({"version": version, "high_water": high_water, "epoch": epoch})
+def _commit(spark: SparkSession, target: str, version: int, epoch: int | None) -> None:
+    record = json.dumps({"version": version, "epoch": epoch})
     spark.createDataFrame([(record,)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{target}/_commits/{version}")
 
 
 def last_epoch(spark: SparkSession, target: str) -> int | None:
-    version, _ = _committed(spark, target)
+    version = _committed(spark, target)
     if not version:
         return None
     return json.loads(spark.read.text(f"{target}/_commits/{version}").first()[0]).get("epoch")
@@ -60,8 +56,9 @@ def merge_by_key(updates: DataFrame, target: str, keys: list[str], epoch: int |
     batch changes nothing.
     """
     spark = updates.sparkSession
-    version, _ = _committed(spark, target)
-    if epoch is not None and version and (last_epoch(spark, target) or -1) >= epoch:
+    version = _committed(spark, target)
+    done = last_epoch(spark, target)
+    if epoch is not None and done is not None and done >= epoch:
         return
     merged = updates
     if version:
@@ -69,36 +66,31 @@ def merge_by_key(updates: DataFrame, target: str, keys: list[str], epoch: int |
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(old.columns))
     nxt = version + 1
     merged.write.mode("overwrite").parquet(f"{target}/v={nxt}")
-    _commit(spark, target, nxt, None, epoch)
+    _commit(spark, target, nxt, epoch)
 
 
 def replace_snapshot(rows: DataFrame, target: str, epoch: int | None = None) -> None:
     """Commit ``rows`` as the next snapshot of ``target``."""
     spark = rows.sparkSession
-    version, _ = _committed(spark, target)
+    version = _committed(spark, target)
     nxt = version + 1
     rows.write.mode("overwrite").parquet(f"{target}/v={nxt}")
-    _commit(spark, target, nxt, None, epoch)
+    _commit(spark, target, nxt, epoch)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    version, _ = _committed(spark, target)
+    version = _committed(spark, target)
     return spark.read.parquet(f"{target}/v={version}") if version else None
 
 
-def upsert_current(new_rows: DataFrame, target: str, key: str = "gameId",
-                   order_col: str = "ingested_at") -> DataFrame:
+def upsert_current(new_rows: DataFrame, target: str) -> DataFrame:
     """Merge ``new_rows`` into the table at ``target``; returns the committed table."""
     spark = new_rows.sparkSession
-    version, high_water = _committed(spark, target)
-    incoming = new_rows
-    if high_water is not None:
-        incoming = incoming.where(F.unix_micros(order_col) > F.lit(high_water))
-    newest = incoming.agg(F.max(F.unix_micros(order_col))).first()[0]
-    if newest is None:
-        return read_current(spark, target) if version else new_rows.limit(0)
-    merged = incoming if not version else read_current(spark, target).unionByName(incoming)
+    version = _committed(spark, target)
+    if new_rows.isEmpty():
+        return read_current(spark, target) if version else new_rows
+    merged = read_current(spark, target).unionByName(new_rows) if version else new_rows
     nxt = version + 1
     current_versions(merged.select(new_rows.columns)).write.mode("overwrite").parquet(f"{target}/v={nxt}")
-    _commit(spark, target, nxt, int(newest), None)
+    _commit(spark, target, nxt, None)
     return spark.read.parquet(f"{target}/v={nxt}")

@@ -13,13 +13,20 @@ def positional_fields(spark: SparkSession, folder: str) -> DataFrame:
     return X.positional_fields(read_table(spark, folder, "game_lines"))
 
 
-def load_game_exports(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Valid export lines as typed values, also written as a match table (one column per
-    field) at ``table_path`` or in a fresh folder below the checkpoint root; a rerun on the same
-    path replaces the table."""
-    loaded = X.load_exports(read_table(spark, folder, "game_lines"))
-    X.write_matches(loaded, table_path or scratch_path(spark, "loaded_games"))
-    return loaded
+def load_game_exports(spark: SparkSession, folder: str, target: str | None = None,
+                      csv_path: str | None = None) -> DataFrame:
+    """Load the daily exports into match and quarantine tables below ``target`` (a fresh folder
+    below the checkpoint root when not given); returns the valid lines as typed values.
+
+    The lines come from the table ``game_lines``, or from all CSV files below ``csv_path``.
+    """
+    lines = X.read_export_lines(spark, csv_path) if csv_path else read_table(spark, folder, "game_lines")
+    return X.load_into(lines, target or scratch_path(spark, "loaded_games"))
+
+
+def export_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the lines of every export file, to monitor the daily deliveries."""
+    return X.load_summary(read_table(spark, folder, "game_lines"))
 
 
 def game_export_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,30 +1,24 @@
-"""Graph and sequential-rating jobs over champions."""
+"""Graph jobs over champions."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pickwise.config import checkpoint_root
 from pickwise.operators import graph as G
 from pickwise.operators import lineups as L
 from pickwise.operators import mining as M
 from pickwise.operators import outcomes as O
-from pickwise.plans.feed_jobs import current_versions
-from pickwise.sources.tables import ALL_PICKS, pick_columns, read_games
+from pickwise.sources.tables import ALL_PICKS, read_games
 
 
 def counter_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """Champions by whom they beat: every lost match passes standing on to the winners."""
     games = read_games(spark, folder)
     decided = games.where(F.col("winner").isin(1, 2))
-    nodes = [r[0] for r in decided.select(F.explode(F.array_compact(F.array(*ALL_PICKS))).alias("id"))
-             .distinct().limit(G.MAX_RANK_NODES + 1).collect()]
-    edges = [(r["src"], r["dst"], r["w"]) for r in G.loss_edges(games).collect()]
-    scores = G.pagerank(sorted(nodes), edges, damping)
-    return spark.createDataFrame(sorted(scores.items()), "champion_id int, score double")
+    nodes = decided.select(F.explode(F.array_compact(F.array(*ALL_PICKS))).alias("node")).distinct()
+    return G.pagerank(nodes, G.loss_edges(games), damping).select(F.col("node").alias("champion_id"), "score")
 
 
 def synergy_communities(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
@@ -38,70 +32,3 @@ def synergy_communities(spark: SparkSession, folder: str, min_support: float = 0
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("champion_id"), F.col("component").cast("int"), "size")
-
-
-ELO_START = 1500.0
-ELO_K = 16.0
-
-
-def _elo_chunk(state_json: str):
-    """Fold one time-ordered chunk of matches into the ratings carried in ``state_json``."""
-
-    def fold(batches):
-        import pandas as pd
-
-        state = json.loads(state_json)
-        rating = {int(k): v[0] for k, v in state.items()}
-        played = {int(k): v[1] for k, v in state.items()}
-        for pdf in batches:
-            for s1, s2, w in zip(pdf["s1"], pdf["s2"], pdf["winner"]):
-                for c in list(s1) + list(s2):
-                    rating.setdefault(int(c), ELO_START)
-                r1 = sum(rating[int(c)] for c in s1) / len(s1)
-                r2 = sum(rating[int(c)] for c in s2) / len(s2)
-                expected = 1.0 / (1.0 + 10 ** ((r2 - r1) / 400.0))
-                delta = ELO_K * ((1.0 if w == 1 else 0.0) - expected)
-                for c in s1:
-                    rating[int(c)] += delta
-                    played[int(c)] = played.get(int(c), 0) + 1
-                for c in s2:
-                    rating[int(c)] -= delta
-                    played[int(c)] = played.get(int(c), 0) + 1
-        yield pd.DataFrame({"champion_id": list(rating), "rating": [rating[c] for c in rating],
-                            "matches": [played.get(c, 0) for c in rating]})
-
-    return fold
-
-
-def champion_elo(spark: SparkSession, folder: str, rows_per_chunk: int = 2_000_000) -> DataFrame:
-    """Sequential Elo over the current version of every decided match, in time order.
-
-    An Elo rating is a strict fold over time, so chunks of the time-ordered feed are folded one
-    after another, each inside one task. Only the ratings (one row per champion) travel from
-    one chunk to the next; match rows never leave the executors.
-    """
-    games = current_versions(read_games(spark, folder))
-    s1 = F.array_distinct(F.array_compact(F.array(*pick_columns(1))))
-    s2 = F.array_distinct(F.array_compact(F.array(*pick_columns(2))))
-    ok = (F.col("winner").isin(1, 2) & (F.size(s1) > 0) & (F.size(s2) > 0)
-          & (F.size(F.array_intersect(s1, s2)) == 0))
-    matches = games.where(ok).select("creationTime", "gameId", "winner", s1.alias("s1"), s2.alias("s2"))
-    total = matches.count()
-    chunks = max(1, -(-total // rows_per_chunk))
-    bounds = matches.approxQuantile("creationTime", [i / chunks for i in range(1, chunks)], 0.001) if chunks > 1 else []
-    edges = [None, *bounds, None]
-    state: dict = {}
-    schema = T.StructType([T.StructField("champion_id", T.IntegerType()),
-                           T.StructField("rating", T.DoubleType()),
-                           T.StructField("matches", T.LongType())])
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = matches
-        if lo is not None:
-            part = part.where(F.col("creationTime") > lo)
-        if hi is not None:
-            part = part.where(F.col("creationTime") <= hi)
-        ordered = part.repartition(1).sortWithinPartitions("creationTime", "gameId")
-        rows = ordered.mapInPandas(_elo_chunk(json.dumps(state)), schema).collect()
-        state = {str(r["champion_id"]): [r["rating"], r["matches"]] for r in rows}
-    out = [(int(k), float(v[0]), int(v[1])) for k, v in state.items() if v[1] > 0]
-    return spark.createDataFrame(out, "champion_id int, rating double, matches bigint")

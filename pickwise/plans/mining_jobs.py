@@ -130,9 +130,14 @@ def teammate_job(games: DataFrame, min_support: float = 0.001, freq_above: int =
                       M.association_rules(mined.itemsets, mined.n, min_confidence))
 
 
+def _pair_report(baskets: DataFrame, min_support: float, freq_above: int) -> DataFrame:
+    """The pairs of a report alone, counted directly: no larger itemset is mined for them."""
+    return M.frequent_pairs(baskets, min_support, freq_above).orderBy(*pair_report_order())
+
+
 def teammate_pair_report(spark: SparkSession, folder: str, min_support: float = 0.001,
                          freq_above: int = 1000) -> DataFrame:
-    return teammate_job(read_games(spark, folder), min_support, freq_above).pairs
+    return _pair_report(L.team_lineups(read_games(spark, folder)), min_support, freq_above)
 
 
 def matchup_job(games: DataFrame, min_support: float = 0.001, freq_above: int = 500,
@@ -147,7 +152,7 @@ def matchup_job(games: DataFrame, min_support: float = 0.001, freq_above: int =
 
 def matchup_pair_report(spark: SparkSession, folder: str, min_support: float = 0.001,
                         freq_above: int = 500) -> DataFrame:
-    return matchup_job(read_games(spark, folder), min_support, freq_above).pairs
+    return _pair_report(L.match_baskets(read_games(spark, folder)), min_support, freq_above)
 
 
 def teammate_itemset_listing(spark: SparkSession, folder: str, k: int = 10_000) -> DataFrame:

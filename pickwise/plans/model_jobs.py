@@ -9,9 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.config import scratch_path
 from pickwise.operators import lineups as L
 from pickwise.operators import models as MD
 from pickwise.operators.ordinal import with_ordinal
+from pickwise.sources import exports as X
 from pickwise.sources.tables import read_games, read_table
 
 TRAIN_ROWS = 40_000
@@ -22,10 +24,9 @@ def game_features(spark: SparkSession, folder: str) -> DataFrame:
     return MD.features(read_games(spark, folder))
 
 
-def numbered_features(games: DataFrame, train_rows: int = TRAIN_ROWS,
-                      require_firsts: bool = True) -> DataFrame:
+def numbered_features(games: DataFrame, train_rows: int = TRAIN_ROWS) -> DataFrame:
     """Usable rows with their features, ordinal by (gameId, ingested_at) and split."""
-    feats = MD.features(games, require_firsts)
+    feats = MD.features(games)
     numbered = with_ordinal(feats, ["gameId", "ingested_at"])
     return numbered.withColumn("split", MD.split_of(F.col("ordinal"), train_rows))
 
@@ -42,9 +43,21 @@ def _nb(spark: SparkSession, folder: str, train_rows: int):
     return MD.fit_naive_bayes(train), test
 
 
-def naive_bayes_model(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS) -> DataFrame:
-    """One row per class: training rows, log prior and the 11 log likelihoods."""
-    fit, _ = _nb(spark, folder, train_rows)
+def fit_and_keep(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS,
+                 model_path: str | None = None) -> tuple[MD.NaiveBayesFit, str]:
+    """Fit naive Bayes on the first ``train_rows`` usable rows and save it at ``model_path``, or
+    in a fresh folder below the checkpoint root; later jobs score with the saved model."""
+    first = MD.features(read_games(spark, folder)).orderBy("gameId", "ingested_at").limit(train_rows)
+    fit = MD.fit_naive_bayes(MD.as_vectors(first).persist())
+    path = model_path or scratch_path(spark, "winner-model")
+    fit.model.write().overwrite().save(path)
+    return fit, path
+
+
+def naive_bayes_model(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS,
+                      model_path: str | None = None) -> DataFrame:
+    """One row per class: training rows, log prior and the 11 log likelihoods. The model is kept."""
+    fit, _ = fit_and_keep(spark, folder, train_rows, model_path)
     pi = fit.model.pi.toArray().tolist()
     theta = fit.model.theta.toArray().tolist()
     rows = [(float(c), int(fit.counts[float(c)]), float(pi[c]), [float(t) for t in theta[c]])
@@ -52,6 +65,25 @@ def naive_bayes_model(spark: SparkSession, folder: str, train_rows: int = TRAIN_
     return spark.createDataFrame(rows, "label double, n_rows bigint, log_prior double, log_theta array<double>")
 
 
+def export_winner_predictions(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS,
+                              model_path: str | None = None) -> DataFrame:
+    """Predict the winner of every complete match in the daily exports with a kept model.
+
+    Without ``model_path`` the model is fitted on the stored matches and saved first.
+    """
+    from pyspark.ml.classification import NaiveBayesModel
+
+    path = model_path or fit_and_keep(spark, folder, train_rows)[1]
+    valid = X.classify_lines(read_table(spark, folder, "game_lines")).where(F.col("kind") == "valid")
+    matches = X.typed_matches(X.with_values(valid), "line_id")
+    rows = MD.as_vectors(MD.complete(matches).select(
+        "line_id", "gameId",
+        F.when(F.col("winner").isin(1, 2), (F.col("winner") - 1).cast("double")).alias("label"),
+        F.array(*MD.raw_features()).alias("features")))
+    return MD.scored(NaiveBayesModel.load(path), rows).select(
+        "line_id", "gameId", "label", "prob_0", "prob_1", "prediction")
+
+
 def naive_bayes_predictions(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS) -> DataFrame:
     fit, test = _nb(spark, folder, train_rows)
     return MD.scored(fit.model, test).select("ordinal", "gameId", "label", "prob_0", "prob_1", "prediction")
@@ -68,20 +100,16 @@ def naive_bayes_confusion(spark: SparkSession, folder: str, train_rows: int = TR
 def winner_holdout_accuracy(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS) -> DataFrame:
     """The whole prediction job: train and test counts, correct predictions and accuracy.
 
-    Usable rows need a winner of 1 or 2 and all ten counters; the number of rows left out is
-    written to the ``pickwise`` log.
+    Usable rows need a winner of 1 or 2, the six first objectives and the ten counters. The
+    number of rows left out is written as a warning to the ``pickwise`` log.
     """
-    games = read_games(spark, folder)
-    data = MD.as_vectors(numbered_features(games, train_rows, require_firsts=False))
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    fit = MD.fit_naive_bayes(train)
-    acc = MD.accuracy(MD.scored(fit.model, test))
+    data = MD.as_vectors(numbered_features(read_games(spark, folder), train_rows))
+    fit = MD.fit_naive_bayes(data.where(F.col("split") == "train"))
+    result = MD.accuracy(MD.scored(fit.model, data.where(F.col("split") == "test"))).first()
     n_train = int(sum(fit.counts.values()))
-    usable_rows = MD.usable(games, require_firsts=False).count()
-    LOG.info("winner model: %d rows left out as unusable of %d", games.count() - usable_rows,
-             games.count())
-    return acc.select(F.lit(n_train).cast("long").alias("train_rows"), "test_rows", "correct", "accuracy")
+    stored = read_table(spark, folder, "games").count()  # from the files' footers
+    LOG.warning("winner model: %d of %d rows left out as unusable", stored - n_train - result["test_rows"], stored)
+    return spark.createDataFrame([(n_train, *result)], "train_rows bigint, test_rows bigint, correct bigint, accuracy double")
 
 
 def winner_random_forest(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS,
@@ -149,13 +177,9 @@ def vector_prob(index: int):
     return vector_to_array("probability")[index]
 
 
-def _champion_vocabulary(rows: DataFrame, limit: int = 100_000) -> list[int]:
-    """Champion ids seen in any side of ``rows`` (``s1``/``s2``); the dimension is bounded."""
-    ids = rows.select(F.explode(F.array_union("s1", "s2")).alias("id")).distinct()
-    vocab = sorted(r["id"] for r in ids.limit(limit + 1).collect())
-    if len(vocab) > limit:
-        raise ValueError("too many distinct champions for a dense strength model")
-    return vocab
+def _champion_vocabulary(rows: DataFrame) -> list[int]:
+    """Champion ids seen in any side of ``rows`` (``s1``/``s2``): one per released champion."""
+    return sorted(r["id"] for r in rows.select(F.explode(F.array_union("s1", "s2")).alias("id")).distinct().collect())
 
 
 def champion_strength_fit(spark: SparkSession, folder: str, l2: float = 0.5) -> DataFrame:
@@ -189,28 +213,57 @@ def champion_strength_fit(spark: SparkSession, folder: str, l2: float = 0.5) ->
     return spark.createDataFrame(out, "champion_id int, strength double")
 
 
-def lineup_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 7) -> DataFrame:
-    """Composition archetypes: each line-up becomes counts of the roles its champions play
-    (primary role weighted double) and is assigned to one of ``k`` k-means clusters."""
+def _clustered(spark: SparkSession, folder: str, k: int, seed: int) -> DataFrame:
+    """Every line-up with an id, its cluster and its outcome, written as a table.
+
+    Different line-ups are described by their champions and the roles these play (the primary one
+    counts double), and k-means groups them; equal line-ups share the cluster of their description.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import CountVectorizer
 
-    champions = read_table(spark, folder, "champions")
-    dim = champions.select("champion_id", "roles").limit(100_001).collect()
-    if len(dim) > 100_000:
-        raise ValueError("champion dimension too large to inline as a role lookup")
-    role_map = F.create_map(*[x for r in dim for x in (
-        F.lit(r["champion_id"]),
-        F.array(*[F.lit(t) for t in ((r["roles"][:1] * 2) + r["roles"][1:])] or [F.lit(None).cast("string")]),
-    )]) if dim else None
-    lu = L.team_lineups(read_games(spark, folder))
-    tokens = F.flatten(F.transform("items", lambda c: F.coalesce(
-        F.array_compact(F.element_at(role_map, c)), F.array(F.lit("unknown")))))
-    data = lu.withColumn("roles", tokens)
+    lineups = L.team_lineups(read_games(spark, folder)).where(F.size("items") > 0)
+    roles = read_table(spark, folder, "champions").groupBy("champion_id").agg(F.first("roles").alias("roles"))
+    known = F.array_compact(F.coalesce("roles", F.array().cast("array<string>")))
+    tokens = F.concat(known, F.slice(known, 1, 1), F.array(F.concat(F.lit("champion "), F.col("id").cast("string"))))
+    different = (
+        lineups.select("items").distinct().withColumn("id", F.explode("items"))
+        .join(roles, F.col("id") == F.col("champion_id"), "left")
+        .groupBy("items").agg(F.array_sort(F.flatten(F.collect_list(tokens))).alias("tokens"))
+    ).persist()
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="roles", outputCol="role_counts"),
-        KMeans(featuresCol="role_counts", predictionCol="cluster", k=k, seed=seed),
-    ]).fit(data)
-    return model.transform(data).select(
-        "gameId", "ingested_at", "side", "items", F.col("cluster").cast("int"))
+        CountVectorizer(inputCol="tokens", outputCol="counts"),
+        KMeans(featuresCol="counts", predictionCol="cluster", k=k, seed=seed),
+    ]).fit(different)
+    path = scratch_path(spark, "lineup-clusters")
+    lineups.join(model.transform(different).select("items", "cluster"), "items").write.parquet(path)
+    different.unpersist()
+    return spark.read.parquet(path)
+
+
+def lineup_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """Composition archetypes: each line-up's cluster by the champions and roles it combines."""
+    return _clustered(spark, folder, k, seed).select("gameId", "ingested_at", "side", "items", "cluster")
+
+
+def lineup_cluster_profiles(spark: SparkSession, folder: str, k: int = 6, seed: int = 7) -> DataFrame:
+    """Size, win rate, five most common champions and roles by frequency of each line-up cluster."""
+    rows = _clustered(spark, folder, k, seed)
+    profile = rows.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("lineups"), F.count("won").alias("games"), F.count_if("won").alias("wins"))
+    champions = rows.select("cluster", F.explode("items").alias("id")).groupBy("cluster", "id").agg(F.count(F.lit(1)).alias("n"))
+    roles = read_table(spark, folder, "champions").groupBy("champion_id").agg(F.first("roles").alias("roles"))
+    role_counts = (
+        champions.join(roles, F.col("id") == F.col("champion_id"))
+        .select("cluster", "n", F.explode(F.array_distinct(F.array_compact("roles"))).alias("role"))
+        .groupBy("cluster", "role").agg(F.sum("n").alias("n"))
+    )
+    ranked = lambda value: F.transform(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), value))), lambda x: x[value])
+    none = F.array().cast("array<string>")
+    return (
+        profile.join(champions.groupBy("cluster").agg(F.slice(ranked("id"), 1, 5).alias("top_champions")), "cluster")
+        .join(role_counts.groupBy("cluster").agg(ranked("role").alias("top_roles")), "cluster", "left")
+        .select("cluster", "lineups", "games", "wins", F.try_divide("wins", "games").alias("win_rate"),
+                "top_champions", F.coalesce("top_roles", none).alias("top_roles"))
+    )

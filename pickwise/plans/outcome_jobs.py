@@ -39,12 +39,13 @@ def candidate_win_rate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_pair_win_rates(spark: SparkSession, folder: str, min_support: float = 0.001,
                             freq_above: int | None = 1000) -> DataFrame:
-    """Win rates of the mined frequent pairs: pair outcomes semi-joined to the mining result."""
+    """Win rates of the frequent pairs; one count serves the cutoffs and the rates."""
     lu = _lineups(spark, folder)
-    pairs = M.frequent_pairs(lu, min_support, freq_above)
-    rates = O.pair_win_rates(lu)
-    return pairs.join(rates, ["item_a", "item_b"]).select(
-        "item_a", "item_b", "freq", "games", "wins", "win_rate")
+    frequent = F.col("picks") >= M.min_count(lu.count(), min_support)
+    if freq_above is not None:
+        frequent &= F.col("picks") > freq_above
+    return O.pair_win_rates(lu).where(frequent).select(
+        "item_a", "item_b", F.col("picks").alias("freq"), "games", "wins", "win_rate")
 
 
 def _synergy(lu: DataFrame, min_support: float) -> DataFrame:
@@ -106,8 +107,8 @@ def win_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
     n = F.col("games").cast("double")
     lower, upper = wilson_interval(F.col("win_rate"), n)
     return rates.select("champion_id", "games", "wins", "win_rate",
-                        F.greatest(F.lit(0.0), lower).alias("lower"),
-                        F.least(F.lit(1.0), upper).alias("upper"))
+                        F.least("win_rate", F.greatest(F.lit(0.0), lower)).alias("lower"),
+                        F.greatest("win_rate", F.least(F.lit(1.0), upper)).alias("upper"))
 
 
 def _meetings(games: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@ sketches and samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pickwise.config import scratch_path
 from pickwise.operators import lineups as L
 from pickwise.operators import outcomes as O
 from pickwise.sources.tables import ALL_BANS, ALL_PICKS, read_games
@@ -90,17 +91,20 @@ def approx_duration_quantiles(spark: SparkSession, folder: str, accuracy: int =
 
 
 def stratified_game_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
-                           seed: int = 42) -> DataFrame:
+                           seed: int = 42, target: str | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction``, within every season.
 
-    The draw hashes the seed with the row's file and position inside it, so the same seed
-    and input give the same sample on any partitioning and after a lost task is rerun; exact
-    copies of a row sit at different positions and are drawn separately.
+    The draw hashes the seed with the match id, its arrival and the number of the row among those
+    that share both, so it depends on the rows alone. The whole rows are written to ``target`` (a
+    fresh folder below the checkpoint root when not given); their ids and seasons are returned.
     """
-    games = read_games(spark, folder, spread=False)
-    u = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    draw = (F.pmod(u, F.lit(1 << 53)).cast("double") / float(1 << 53))
-    return games.where(draw < fraction).select(*games.columns)
+    games = read_games(spark, folder)
+    alike = Window.partitionBy("gameId", "ingested_at").orderBy(F.xxhash64(*games.columns))
+    u = F.xxhash64(F.lit(seed), "gameId", "ingested_at", F.row_number().over(alike))
+    draw = F.pmod(u, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    path = target or scratch_path(spark, "game-sample")
+    games.withColumn("_draw", draw).where(F.col("_draw") < fraction).drop("_draw").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("gameId", "ingested_at", "seasonId")
 
 
 def approx_frequent_pairs(spark: SparkSession, folder: str, theta: float = 0.01,

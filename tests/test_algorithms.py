@@ -67,32 +67,6 @@ def test_quality_report_brute_force(spark, small_dir, games_pd):
     assert got == want
 
 
-def test_elo_matches_a_plain_fold(spark, small_dir, games_pd):
-    g = games_pd.sort_values("ingested_at").groupby("gameId").tail(1)
-    rating, played = defaultdict(lambda: 1500.0), Counter()
-    for _, row in g.sort_values(["creationTime", "gameId"]).iterrows():
-        if row["winner"] not in (1, 2):
-            continue
-        s1, s2 = _ids(row, 1), _ids(row, 2)
-        if not s1 or not s2 or set(s1) & set(s2):
-            continue
-        r1 = sum(rating[c] for c in s1) / len(s1)
-        r2 = sum(rating[c] for c in s2) / len(s2)
-        e = 1 / (1 + 10 ** ((r2 - r1) / 400))
-        d = 16 * ((1.0 if row["winner"] == 1 else 0.0) - e)
-        for c in s1:
-            rating[c] += d
-            played[c] += 1
-        for c in s2:
-            rating[c] -= d
-            played[c] += 1
-    got = {r["champion_id"]: (r["rating"], r["matches"]) for r in
-           GR.champion_elo(spark, small_dir, rows_per_chunk=500).collect()}
-    assert set(got) == set(played)
-    for c, (r, m) in got.items():
-        assert m == played[c] and r == pytest.approx(rating[c], abs=1e-9)
-
-
 def test_pagerank_fixed_point(spark, small_dir, games_pd):
     scores = {r["champion_id"]: r["score"] for r in GR.counter_pagerank(spark, small_dir).collect()}
     nodes = sorted(scores)
