@@ -180,7 +180,7 @@ def with_verdict(figures: DataFrame, bands: dict[str, Band] = BANDS) -> DataFram
             & F.col("chars_per_token").between(band.min_chars_per_token, band.max_chars_per_token)
             & (F.col("byte_share") <= band.max_byte_share)
             & (F.col("n_tokens") <= band.max_tokens_per_word * F.col("n_words"))
-            & (F.col("entropy") >= band.min_entropy - 12 / F.sqrt("n_tokens"))
+            & (F.col("entropy") >= band.min_entropy - 12 / F.sqrt(F.greatest("n_tokens", F.lit(1))))
         )
     return figures.withColumn("base_failed", failed).withColumn("kept", ~failed & inside)
 
