@@ -142,12 +142,13 @@ def test_quantiles_rank_error(spark, small_dir, games_pd):
             assert (d < v).sum() <= (q + 0.01) * n and (d <= v).sum() >= (q - 0.01) * n
 
 
-def test_sample_is_repeatable_and_near_fraction(spark, small_dir, games_pd):
-    a = ST.stratified_game_sample(spark, small_dir, 0.1, seed=3)
+def test_sample_is_repeatable_and_near_fraction(spark, small_dir, games_pd, tmp_path):
+    a = ST.stratified_game_sample(spark, small_dir, 0.1, seed=3, target=str(tmp_path))
     b = ST.stratified_game_sample(spark, small_dir, 0.1, seed=3)
     assert sorted(map(tuple, a.select("gameId", "ingested_at").collect())) == \
         sorted(map(tuple, b.select("gameId", "ingested_at").collect()))
-    assert a.columns == list(games_pd.columns)
+    whole, games = spark.read.parquet(str(tmp_path)), spark.read.parquet(f"{small_dir}/games.parquet")
+    assert whole.columns == list(games_pd.columns) and whole.exceptAll(games).isEmpty()
     for season, m in games_pd.groupby(games_pd["seasonId"].fillna(-1)).size().items():
         kept = a.where(F.coalesce("seasonId", F.lit(-1)) == season).count()
         assert abs(kept - m * 0.1) <= 4 * math.sqrt(m * 0.1 * 0.9) + 1
