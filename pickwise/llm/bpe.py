@@ -9,8 +9,9 @@ fixed by its neighbouring tokens, so from there on both sides are right as they
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache, partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -122,16 +123,26 @@ def decode_column(ranks_file: str) -> Callable[[Column], Column]:
     return decode
 
 
+def _digests(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    tree = encoder(ranks_file)
+    for batch in batches:
+        tokens, encoded, decoded = [], [], []
+        for text in batch.column(1):
+            ids = tree.encode(text.as_py() or "").tolist()
+            tokens.append(len(ids))
+            encoded.append(sha256(",".join(map(str, ids)).encode()).hexdigest())
+            decoded.append(sha256(tree.decode(ids).encode()).hexdigest())
+        columns = [batch.column(0), pa.array(tokens, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, and digests of ids and text.
 
     One row per row of documents. A null or empty text has no tokens and decodes to an empty text.
+    Ids and decoded texts are digested one document at a time, so that no task holds more of them.
     """
-    ranks_file = tokenizer_file("byte_bpe_50k.tiktoken")
-    ids = read(spark, folder, "documents").select("doc_id", encode_column(ranks_file)("text").alias("ids"))
-    return ids.select("doc_id", "ids", decode_column(ranks_file)("ids").alias("decoded")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    digests = partial(_digests, ranks_file=tokenizer_file("byte_bpe_50k.tiktoken"))
+    return documents.mapInArrow(digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
