@@ -94,7 +94,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _cache[0][0][:n], _cache[0][1][:n]
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: int | str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], column: int | str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in slices with about size bytes of text each, or one row, to bound a task's memory."""
     for batch in batches:
         name = batch.schema.names[column] if isinstance(column, int) else column
