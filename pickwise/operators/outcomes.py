@@ -8,7 +8,7 @@ aggregate over exploded items or pairs, never a loop on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import BROADCAST_ROW_LIMIT
@@ -139,3 +139,23 @@ def pair_synergy(pair_rates: DataFrame, item_rates: DataFrame) -> DataFrame:
         .withColumn("beats_both", beats)
         .withColumn("lift_over_best", p - F.greatest("rate_a", "rate_b"))
     )
+
+
+def best_additions(lineups: DataFrame, candidates: DataFrame, k: int, min_games: int) -> DataFrame:
+    """Per candidate row, the ``k`` champions outside the set with the highest win rate over
+    line-ups holding the set and them, among those with ``min_games`` decided games; ``gain`` is
+    what they add to the set's own win rate."""
+    cand = normalized_candidates(candidates).select("set_id", "items")
+    decided = lineups.where(F.col("won").isNotNull()).withColumn("lineup", F.col("items"))
+    matched = matching_lineups(decided, cand.select("items").distinct(), keep=("lineup",))
+    if matched is None:
+        return lineups.sparkSession.createDataFrame(
+            [], "set_id int, rank int, champion_id int, games bigint, wins bigint, win_rate double, gain double")
+    own = matched.groupBy("items").agg(F.avg(F.col("won").cast("int")).alias("own_rate"))
+    added = matched.select("items", "won", F.explode(F.array_except("lineup", "items")).alias("champion_id")) \
+        .groupBy("items", "champion_id").agg(*outcome_aggs(picks=False)) \
+        .where(F.col("games") >= min_games).withColumn("win_rate", rate())
+    w = Window.partitionBy("items").orderBy(F.desc("win_rate"), F.desc("games"), "champion_id")
+    best = added.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return cand.join(best, "items").join(own, "items").select(
+        "set_id", "rank", "champion_id", "games", "wins", "win_rate", (F.col("win_rate") - F.col("own_rate")).alias("gain"))

@@ -4,9 +4,10 @@ confusion, accuracy), random forest, neural network, draft model, strength fit,
 from __future__ import annotations
 
 import logging
+from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import scratch_path
@@ -14,7 +15,7 @@ from pickwise.operators import lineups as L
 from pickwise.operators import models as MD
 from pickwise.operators.ordinal import with_ordinal
 from pickwise.sources import exports as X
-from pickwise.sources.tables import read_games, read_table
+from pickwise.sources.tables import COUNTERS, FIRST_OBJECTIVES, read_games, read_table
 
 TRAIN_ROWS = 40_000
 LOG = logging.getLogger("pickwise")
@@ -267,3 +268,22 @@ def lineup_cluster_profiles(spark: SparkSession, folder: str, k: int = 6, seed:
         .select("cluster", "lineups", "games", "wins", F.try_divide("wins", "games").alias("win_rate"),
                 "top_champions", F.coalesce("top_roles", none).alias("top_roles"))
     )
+
+
+def objective_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual information of every two winner-model features given the winner, in nats.
+
+    Naive Bayes assumes 0. Rows are counted once per pair of values; all else runs on those counts.
+    """
+    names = FIRST_OBJECTIVES + COUNTERS
+    pairs = [
+        F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
+                 F.col("features")[i].alias("x"), F.col("features")[j].alias("y"))
+        for i, j in combinations(range(len(names)), 2)
+    ]
+    pair = ["feature_a", "feature_b"]
+    cells = game_features(spark, folder).select("label", F.inline(F.array(*pairs))) \
+        .groupBy(*pair, "label", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    rows = lambda *keys: F.sum("n").over(Window.partitionBy(*pair, *keys))
+    term = F.col("n") / rows() * F.log(F.col("n") * rows("label") / (rows("label", "x") * rows("label", "y")))
+    return cells.select(*pair, term.alias("term")).groupBy(*pair).agg(F.sum("term").alias("dependence"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickwise.functions.baskets import basket, cross_pairs, side_won
+from pickwise.functions.baskets import basket, cross_pairs, side_won, subsets
 from pickwise.operators import lineups as L
 from pickwise.operators import mining as M
 from pickwise.operators import outcomes as O
@@ -221,3 +221,47 @@ def duration_win_profile(spark: SparkSession, folder: str) -> DataFrame:
         )
         .withColumn("side1_share", F.try_divide(F.col("side1_wins").cast("double"), F.col("decided")))
     )
+
+
+def champion_spell_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rate of each champion with each unordered pair of summoner spells."""
+    picks = [
+        F.struct(F.col(f"t{s}_champ{r}id").alias("champion_id"), F.col(f"t{s}_champ{r}_sum1").alias("spell_1"),
+                 F.col(f"t{s}_champ{r}_sum2").alias("spell_2"), side_won("winner", s).alias("won"))
+        for s in SIDES for r in SLOTS
+    ]
+    return (
+        read_games(spark, folder).select(F.inline(F.array(*picks)))
+        .dropna(subset=["champion_id", "spell_1", "spell_2"])
+        .groupBy("champion_id", F.least("spell_1", "spell_2").alias("spell_a"),
+                 F.greatest("spell_1", "spell_2").alias("spell_b"))
+        .agg(*O.outcome_aggs())
+        .withColumn("win_rate", O.rate())
+    )
+
+
+def season_shift_report(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
+    """Champions and teammate pairs that are frequent in two successive seasons, with both win
+    rates and the z value of their difference."""
+    lu = L.team_lineups(read_games(spark, folder), extra_cols=("seasonId",)).where("seasonId is not null")
+    cutoff = F.ceil(F.lit(str(min_support)).cast("decimal(20,10)") * F.count(F.lit(1)))
+    # one row per season, so the unpartitioned window is tiny
+    seasons = lu.groupBy("seasonId").agg(cutoff.alias("cutoff")) \
+        .withColumn("prev_seasonId", F.lag("seasonId").over(Window.orderBy("seasonId")))
+    counts = lu.select("seasonId", "won", F.explode(subsets("items", 2, max_width=len(SLOTS))).alias("items")) \
+        .groupBy("seasonId", "items").agg(*O.outcome_aggs())
+    frequent = counts.join(seasons, "seasonId").where(F.col("picks") >= F.col("cutoff")) \
+        .withColumn("win_rate", O.rate())
+    before = frequent.select(
+        F.col("seasonId").alias("prev_seasonId"), "items", F.col("games").alias("prev_games"),
+        F.col("wins").alias("prev_wins"), F.col("win_rate").alias("prev_win_rate"))
+    p = F.try_divide((F.col("wins") + F.col("prev_wins")).cast("double"), F.col("games") + F.col("prev_games"))
+    spread = p * (1 - p) * (F.try_divide(F.lit(1.0), "games") + F.try_divide(F.lit(1.0), "prev_games"))
+    return frequent.join(before, ["prev_seasonId", "items"]).select(
+        "seasonId", "prev_seasonId", "items", "games", "win_rate", "prev_games", "prev_win_rate",
+        F.try_divide(F.col("win_rate") - F.col("prev_win_rate"), F.sqrt(spread)).alias("z"))
+
+
+def next_pick_advice(spark: SparkSession, folder: str, k: int = 3, min_games: int = 30) -> DataFrame:
+    """Per candidate set, the ``k`` further champions that win most beside it."""
+    return O.best_additions(_lineups(spark, folder), read_table(spark, folder, "candidate_sets"), k, min_games)

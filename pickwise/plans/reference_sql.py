@@ -427,3 +427,45 @@ cells AS (SELECT a.l AS label, b.p AS prediction FROM (VALUES (0.0), (1.0)) a(l)
 SELECT cells.label::DOUBLE AS label, cells.prediction::DOUBLE AS prediction, count(p.label)::BIGINT AS rows
 FROM cells LEFT JOIN p ON p.label = cells.label AND p.prediction = cells.prediction
 GROUP BY cells.label, cells.prediction"""
+
+
+CHAMPION_SPELL_WIN_RATES_SQL = "WITH picks AS (" + " UNION ALL ".join(
+    f"SELECT t{s}_champ{r}id AS champion_id, t{s}_champ{r}_sum1 AS a, t{s}_champ{r}_sum2 AS b, winner, {s} AS side FROM games"
+    for s in (1, 2) for r in range(1, 6)) + """)
+SELECT champion_id, least(a, b) AS spell_a, greatest(a, b) AS spell_b, count(*)::BIGINT AS picks,
+       (count(*) FILTER (winner IN (1, 2)))::BIGINT AS games, (count(*) FILTER (winner = side))::BIGINT AS wins,
+       (count(*) FILTER (winner = side))::DOUBLE / nullif(count(*) FILTER (winner IN (1, 2)), 0) AS win_rate
+FROM picks WHERE champion_id IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL GROUP BY ALL"""
+
+SEASON_SHIFT_REPORT_SQL = f"""WITH {LINEUPS_CTE}, {PAIRS_CTE},
+sets AS (SELECT seasonId, [item_a, item_b] AS items, won FROM pairs
+         UNION ALL SELECT seasonId, [unnest(items)], won FROM lineups),
+n AS (SELECT seasonId, ceil(0.001 * count(*)) AS least_count FROM lineups WHERE seasonId IS NOT NULL GROUP BY seasonId),
+r AS (SELECT seasonId, items, count(won)::BIGINT AS games, count_if(coalesce(won, false))::BIGINT AS wins,
+             wins::DOUBLE / nullif(games, 0) AS win_rate
+      FROM sets JOIN n USING (seasonId) GROUP BY seasonId, items, least_count HAVING count(*) >= least_count)
+SELECT a.seasonId, b.seasonId AS prev_seasonId, a.items, a.games, a.win_rate, b.games AS prev_games, b.win_rate AS prev_win_rate,
+       (a.win_rate - b.win_rate) / nullif(sqrt((a.wins + b.wins)::DOUBLE / (a.games + b.games)
+         * (1 - (a.wins + b.wins)::DOUBLE / (a.games + b.games)) * (1.0 / a.games + 1.0 / b.games)), 0) AS z
+FROM r a JOIN r b ON a.items = b.items AND b.seasonId = (SELECT max(seasonId) FROM n WHERE n.seasonId < a.seasonId)"""
+
+NEXT_PICK_ADVICE_SQL = f"""WITH {LINEUPS_CTE},
+sets AS (SELECT set_id, list_distinct(list_filter(items, lambda x: x IS NOT NULL)) AS chosen FROM candidate_sets),
+held AS (SELECT set_id, chosen, items, won FROM sets JOIN lineups ON list_has_all(items, chosen)
+         WHERE won IS NOT NULL AND len(chosen) > 0),
+own AS (SELECT set_id, avg(won::INTEGER) AS own_rate FROM held GROUP BY set_id),
+added AS (SELECT set_id, champion_id, count(*)::BIGINT AS games, count_if(won)::BIGINT AS wins, avg(won::INTEGER) AS win_rate
+          FROM (SELECT set_id, chosen, won, unnest(items) AS champion_id FROM held)
+          WHERE NOT list_contains(chosen, champion_id) GROUP BY set_id, champion_id HAVING count(*) >= 30)
+SELECT set_id, (row_number() OVER (PARTITION BY set_id ORDER BY win_rate DESC, games DESC, champion_id))::INTEGER AS rank,
+       champion_id, games, wins, win_rate, win_rate - own_rate AS gain
+FROM added JOIN own USING (set_id) QUALIFY rank <= 3"""
+
+# By entropies: I(x; y | label) = H(x, label) + H(y, label) - H(x, y, label) - H(label).
+OBJECTIVE_DEPENDENCE_SQL = f"""WITH f AS ({GAME_FEATURES_SQL}),
+names AS (SELECT ['firstBlood', 'firstTower', 'firstInhibitor', 'firstBaron', 'firstDragon', 'firstRiftHerald',
+                  'towerKills', 'inhibitorKills', 'baronKills', 'dragonKills', 'riftHeraldKills'] AS name),
+v AS (SELECT i, j, label, features[i] AS x, features[j] AS y FROM f, range(1, 12) a(i), range(1, 12) b(j) WHERE i < j)
+SELECT name[i] AS feature_a, name[j] AS feature_b,
+       ln(2) * (entropy([label, x]) + entropy([label, y]) - entropy([label, x, y]) - entropy(label)) AS dependence
+FROM v, names GROUP BY ALL"""

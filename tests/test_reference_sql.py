@@ -58,6 +58,10 @@ CASES = {
     "win_rate_intervals": (OJ.win_rate_intervals, R.WIN_RATE_INTERVALS_SQL),
     "candidate_win_rate_lines": (OJ.candidate_win_rate_lines, R.CANDIDATE_WIN_RATE_LINES_SQL),
     "positional_fields": (EX.positional_fields, R.POSITIONAL_FIELDS_SQL),
+    "champion_spell_win_rates": (OJ.champion_spell_win_rates, R.CHAMPION_SPELL_WIN_RATES_SQL),
+    "season_shift_report": (OJ.season_shift_report, R.SEASON_SHIFT_REPORT_SQL),
+    "next_pick_advice": (OJ.next_pick_advice, R.NEXT_PICK_ADVICE_SQL),
+    "objective_dependence": (ML.objective_dependence, R.OBJECTIVE_DEPENDENCE_SQL),
     "game_features": (ML.game_features, R.GAME_FEATURES_SQL),
     "holdout_assignment": (ML.holdout_assignment, R.HOLDOUT_ASSIGNMENT_SQL),
     "naive_bayes_model": (ML.naive_bayes_model, R.NAIVE_BAYES_MODEL_SQL),
