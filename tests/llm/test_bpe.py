@@ -1,9 +1,11 @@
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pickwise.llm.bpe import TreeEncoder, decode_column, encode_column
+from pickwise.llm.bpe import TreeEncoder, decode_column, encode_column, encoding_digests
 from pickwise.llm.tables import tokenizer_file
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -40,3 +42,12 @@ def test_columns(spark):
     out = rows.select("doc_id", encode_column(RANKS)("text").alias("ids")).select("*", decode_column(RANKS)("ids").alias("text"))
     assert sorted((r.doc_id, r.text) for r in out.collect()) == [(1, "Hello there"), (2, ""), (3, ""), (3, "")]
     assert rows.limit(0).select(encode_column(RANKS)("text")).collect() == []
+
+
+def test_digests_of_a_stored_table(spark, library, tmp_path):
+    texts = ["Hello there", None, "", "", "naïve 漢字 <|endoftext|>\n\n  x", "ab1" * 3_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    expected = [(i, len(x), digest(",".join(map(str, x))), digest(library.decode(x, skip_special_tokens=False))) for i, x in enumerate(ids)]
+    assert sorted(map(tuple, encoding_digests(spark, str(tmp_path)).collect())) == expected
