@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import scratch_path
+from pickwise.functions.baskets import pairs
 from pickwise.operators import lineups as L
 from pickwise.operators import models as MD
+from pickwise.operators.mining import min_count
 from pickwise.operators.ordinal import with_ordinal
 from pickwise.sources import exports as X
 from pickwise.sources.tables import COUNTERS, FIRST_OBJECTIVES, read_games, read_table
@@ -183,37 +185,92 @@ def _champion_vocabulary(rows: DataFrame) -> list[int]:
     return sorted(r["id"] for r in rows.select(F.explode(F.array_union("s1", "s2")).alias("id")).distinct().collect())
 
 
-def champion_strength_fit(spark: SparkSession, folder: str, l2: float = 0.5) -> DataFrame:
-    """One strength per champion from an L2-regularized logistic model of side-1 wins.
+def _fit_strengths(spark: SparkSession, folder: str, l2: float):
+    """The strength model, its champion ids, and the decided rows (``label, s1, s2, x``) it was fitted on.
 
     x_c is +1 when c is only on side 1, -1 when only on side 2. The objective is the summed
     log loss plus ``l2 * sum(beta^2)`` with the intercept unpenalized; MLlib averages the loss
     and applies ``regParam / 2 * sum(beta^2)``, so ``regParam = 2 * l2 / n`` is the same optimum.
     """
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
 
     games = read_games(spark, folder).where(F.col("winner").isin(1, 2))
     rows = games.select((F.col("winner") == 1).cast("double").alias("label"),
                         MD.side_ids(1).alias("s1"), MD.side_ids(2).alias("s2"))
     vocab = _champion_vocabulary(rows)
-    lit_vocab = F.array(*[F.lit(v) for v in vocab])
-    x = F.transform(lit_vocab, lambda c: (
+    signs = F.transform(F.array(*[F.lit(v) for v in vocab]), lambda c: (
         F.array_contains("s1", c).cast("double") - F.array_contains("s2", c).cast("double")))
-    data = rows.select("label", array_to_vector(x).alias("x")).persist()
-    n = data.count()
-    lr = LogisticRegression(featuresCol="x", labelCol="label", regParam=2 * l2 / n,
+    # the assembler stores each vector sparsely: ten champions play, whatever their total number
+    sparse = VectorAssembler(inputCols=["signs"], outputCol="x")
+    data = sparse.transform(rows.withColumn("signs", array_to_vector(signs))).drop("signs").persist()
+    lr = LogisticRegression(featuresCol="x", labelCol="label", regParam=2 * l2 / data.count(),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=1000, tol=1e-12)
-    model = lr.fit(data)
-    data.unpersist()
+    return lr.fit(data), vocab, data
+
+
+def champion_strength_fit(spark: SparkSession, folder: str, l2: float = 0.5) -> DataFrame:
+    """One strength per champion from an L2-regularized logistic model of side-1 wins, and the
+    intercept in a row without a champion."""
+    model, vocab, data = _fit_strengths(spark, folder, l2)
     coef = model.coefficients.toArray().tolist()
-    active = {r["id"] for r in rows.select(F.explode(F.array_union(
+    active = {r["id"] for r in data.select(F.explode(F.array_union(
         F.array_except("s1", "s2"), F.array_except("s2", "s1"))).alias("id")).distinct().collect()}
+    data.unpersist()
     out = [(int(c), float(b)) for c, b in zip(vocab, coef) if c in active]
     out.append((None, float(model.intercept)))
     return spark.createDataFrame(out, "champion_id int, strength double")
 
 
+def pair_excess_wins(spark: SparkSession, folder: str, min_support: float = 0.001, l2: float = 0.5) -> DataFrame:
+    """Teammate pairs beside the win rate that the strengths of all ten champions lead to expect.
+
+    ``excess_z`` is the distance in standard errors: high for pairs that win through each other,
+    not through strong members or weak opponents.
+    """
+    model, _, data = _fit_strengths(spark, folder, l2)
+    least = min_count(2 * data.count(), min_support)
+    chance = vector_prob(1)
+    sides = [F.struct(F.col("s1").alias("items"), (F.col("label") == 1).alias("won"), chance.alias("chance")),
+             F.struct(F.col("s2").alias("items"), (F.col("label") == 0).alias("won"), (1 - chance).alias("chance"))]
+    counts = (
+        model.transform(data).select(F.inline(F.array(*sides)))
+        .select(F.explode(pairs("items")).alias("p"), "won", "chance")
+        .groupBy("p.item_a", "p.item_b")
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"), F.avg("chance").alias("expected_rate"))
+        .where(F.col("games") >= least)
+    )
+    expected = F.col("expected_rate")
+    error = F.sqrt(expected * (1 - expected) / F.col("games"))
+    return counts.withColumn("win_rate", F.col("wins") / F.col("games")).select(
+        "item_a", "item_b", "games", "wins", "win_rate", "expected_rate",
+        ((F.col("win_rate") - expected) / error).alias("excess_z"))
+
+
+def winner_cross_validation(spark: SparkSession, folder: str, k: int = 10, smoothing: float = 0.5) -> DataFrame:
+    """Accuracy of the naive Bayes winner model on each of ``k`` folds, fitted on the other folds.
+
+    The model needs only row counts and feature sums by class. One pass takes them per fold, and
+    the totals less a fold's own are the training set for that fold, so nothing is fitted k times.
+    All deliveries of a match share a fold.
+    """
+    rows = game_features(spark, folder).withColumn("fold", F.pmod("gameId", F.lit(k)).cast("int"))
+    width = len(MD.FEATURE_NAMES)
+    sums = rows.groupBy("fold", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("features")[j]) for j in range(width)]).alias("sums")).collect()
+    models = [(fold, *MD.naive_bayes_parameters([r for r in sums if r["fold"] != fold], smoothing))
+              for fold in sorted({r["fold"] for r in sums})]
+    table = spark.createDataFrame(models, "fold int, train_rows long, prior array<double>, theta array<array<double>>")
+    score = lambda c: F.col("prior")[c] + sum(F.col("features")[j] * F.col("theta")[c][j] for j in range(width))
+    right = (score(1) > score(0)).cast("double") == F.col("label")
+    return (
+        rows.join(F.broadcast(table), "fold")  # one row per fold
+        .groupBy("fold", "train_rows").agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(right).alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+    )
+
+
 def _clustered(spark: SparkSession, folder: str, k: int, seed: int) -> DataFrame:
     """Every line-up with an id, its cluster and its outcome, written as a table.
 
@@ -276,13 +333,13 @@ def objective_dependence(spark: SparkSession, folder: str) -> DataFrame:
     Naive Bayes assumes 0. Rows are counted once per pair of values; all else runs on those counts.
     """
     names = FIRST_OBJECTIVES + COUNTERS
-    pairs = [
+    both = [
         F.struct(F.lit(names[i]).alias("feature_a"), F.lit(names[j]).alias("feature_b"),
                  F.col("features")[i].alias("x"), F.col("features")[j].alias("y"))
         for i, j in combinations(range(len(names)), 2)
     ]
     pair = ["feature_a", "feature_b"]
-    cells = game_features(spark, folder).select("label", F.inline(F.array(*pairs))) \
+    cells = game_features(spark, folder).select("label", F.inline(F.array(*both))) \
         .groupBy(*pair, "label", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
     rows = lambda *keys: F.sum("n").over(Window.partitionBy(*pair, *keys))
     term = F.col("n") / rows() * F.log(F.col("n") * rows("label") / (rows("label", "x") * rows("label", "y")))

@@ -48,7 +48,7 @@ def frequent_pair_win_rates(spark: SparkSession, folder: str, min_support: float
         "item_a", "item_b", F.col("picks").alias("freq"), "games", "wins", "win_rate")
 
 
-def _synergy(lu: DataFrame, min_support: float) -> DataFrame:
+def synergy(lu: DataFrame, min_support: float) -> DataFrame:
     """Frequent pairs with their rate beside both members' rates (one pass per grain)."""
     pair_rates = O.pair_win_rates(lu)
     n = lu.count()
@@ -58,7 +58,7 @@ def _synergy(lu: DataFrame, min_support: float) -> DataFrame:
 
 
 def pair_synergy(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
-    return _synergy(_lineups(spark, folder), min_support).select(
+    return synergy(_lineups(spark, folder), min_support).select(
         "item_a", "item_b", "freq", "pair_rate", "rate_a", "rate_b", "beats_both", "lift_over_best")
 
 
