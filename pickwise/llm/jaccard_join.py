@@ -5,7 +5,9 @@ and summed per pair. The first fragments alone show for most documents that too
 belong to nobody else; only the others take part with the rest of their fragments.
 
 Copies count as one set. Sets that agree in a band of minimum hashes are compared with one leader
-per band value, which joins large groups without making all their pairs. An exact pass then finds
+per band value, which joins large groups without making all their pairs. The leader is the set with
+the fewest shingles of its own: among edited copies of a text, that is the text they come from, which
+is closer to each of them than they are to each other. An exact pass then finds
 every link that is left between different groups: it looks only at shingles that two groups share,
 the rarest first, and only at sets with enough of them.
 """
@@ -80,23 +82,23 @@ def _first_fragments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """node, n, fragment and its shingles; fragment -1 holds the band values instead."""
+    """node, n, own, fragment and its shingles; fragment -1 holds the band values instead."""
     factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in portions(batches, 1):
         sets = shingle_sets(batch.column(1), size)
         rows = []
-        for node, x in zip(batch.column(0).to_pylist(), sets, strict=True):
+        for node, own, x in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), sets, strict=True):
             if not len(x) or _set_key(x) != node:  # another text under the same id
                 continue
             least = np.array([(x * f).min() for f in factors]).reshape(BANDS, BAND_ROWS)
             bands = mix(mix(mix(least[:, 0]) ^ least[:, 1]) ^ least[:, 2])
-            rows.append((node, len(x), -1, bands))
+            rows.append((node, len(x), own, -1, bands))
             cuts = np.searchsorted(x, np.array([(k << 64) // FRAGMENTS for k in range(1, FRAGMENTS)], np.uint64))
-            rows += [(node, len(x), k, part) for k, part in enumerate(np.split(x, cuts)) if len(part)]
-        nodes, n, fragment, parts = zip(*rows, strict=True) if rows else ((), (), (), ())
+            rows += [(node, len(x), own, k, part) for k, part in enumerate(np.split(x, cuts)) if len(part)]
+        nodes, n, own, fragment, parts = zip(*rows, strict=True) if rows else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes, pa.int64()), pa.array(n, pa.int64()), pa.array(fragment, pa.int32()), _lists([p.view(np.int64) for p in parts], np.int64)],
-            ["node", "n", "fragment", "shingles"],
+            [*(pa.array(x, pa.int64()) for x in (nodes, n, own)), pa.array(fragment, pa.int32()), _lists([p.view(np.int64) for p in parts], np.int64)],
+            ["node", "n", "own", "fragment", "shingles"],
         )
 
 
@@ -114,41 +116,68 @@ def _links(spark: SparkSession, pairs: DataFrame, fragments: DataFrame) -> DataF
 
 
 def _may_link(first: DataFrame) -> DataFrame:
-    """Sets with few enough shingles of their own in the first fragments, with a document of each."""
+    """Sets with few enough shingles of their own in the first fragments, how many, and a document of each."""
     tokens = first.select("node", F.explode("head").alias("shingle"))
     alone = tokens.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
     own = alone.groupBy("node").agg(F.count("*").alias("own"))
     sets = first.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    return sets.join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - PERCENT) * F.col("n")).select("node", "doc_id")
+    counted = sets.join(own, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    return counted.where(100 * F.col("own") <= (100 - PERCENT) * F.col("n")).select("node", "doc_id", "own")
 
 
 def _leader_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs of each set with the least set that shares a band value."""
-    values = bands.select("node", F.posexplode("shingles").alias("band", "value")).withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int"))
-    leaders = values.groupBy("band", "value").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
+    """Pairs of each set with the leader of each of its band values."""
+    values = bands.select("node", "own", F.posexplode("shingles").alias("band", "value")).withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int"))
+    least = F.min(F.struct("own", "node"))
+    leaders = values.groupBy("band", "value").agg(least["node"].alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
     leaders = leaders.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    return values.join(leaders, ["band", "value", "part"]).where("a < node").select("a", F.col("node").alias("b")).distinct()
+    met = values.join(leaders, ["band", "value", "part"]).where("leader != node")
+    return met.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
 
 
-def _pairs_between_groups(spark: SparkSession, fragments: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of sets in different groups that can still be similar enough."""
-    labels = fragments.select("node", "n").distinct().join(groups, "node", "left").select("node", "n", F.coalesce("component", "node").alias("component"))
-    tokens = fragments.join(labels.drop("n"), "node").select("node", "n", "component", F.explode("shingles").alias("shingle"))
+def _named_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with the component of their set; a set without links is its own."""
+    return sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _prefixes(spark: SparkSession, fragments: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rarest shingles that each set shares with other groups, as many as a similar set can't all lack.
+
+    most is the number of all its shingles in other groups, and weight how common they are on average.
+    """
+    tokens = _named_groups(fragments, groups).select("node", "n", "component", F.explode("shingles").alias("shingle"))
     shared = tokens.groupBy("shingle").agg(F.count("*").alias("df"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     ranked = tokens.join(shared.select("shingle", "df"), "shingle").groupBy("node", "n", "component").agg(
-        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common")
+        F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common"), (F.sum("df") / F.col("n")).alias("weight")
     )
     needed = F.ceil(F.col("n") * PERCENT / 100)
     prefix = F.slice("common", 1, (F.size("common") - needed + 1).cast("int"))
-    rare = stored(
-        spark,
-        ranked.where(F.size("common") >= needed).select("node", "n", "component", F.explode(prefix).alias("x")).select("node", "n", "component", "x.shingle"),
-        "prefixes",
-    )
-    other = rare.toDF("b", "n_b", "component_b", "shingle")
-    different = (F.col("node") < F.col("b")) & (F.col("component") != F.col("component_b"))
-    near = (100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")) & different
-    return rare.join(other, "shingle").where(near).select(F.col("node").alias("a"), "b").distinct()
+    rare = ranked.where(F.size("common") >= needed).select("node", "n", "component", F.size("common").alias("most"), "weight", F.explode(prefix).alias("x"))
+    return stored(spark, rare.select("node", "n", "component", "most", "weight", "x.shingle"), "prefixes")
+
+
+def _candidates(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs of sets in different groups that meet in the keys and can still be similar enough.
+
+    Two such sets have at most those shingles in common that each shares with any other group. This
+    rules out sets that lie just too far from a large group, without a look at its members.
+    """
+    other = others.select(*keys, *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "most")))
+    near = _enough(F.least("n", "n_b", "most", "most_b"), F.col("n"), F.col("n_b")) & (F.col("component") != F.col("component_b"))
+    return rows.join(other, keys).where(near)
+
+
+def _central_pairs(rare: DataFrame) -> DataFrame:
+    """Pairs of each set with the set of the commonest shingles among those that share a rare one."""
+    centre = rare.groupBy("shingle").agg(F.max(F.struct("weight", "node", "n", "component", "most")).alias("x"))
+    spread = centre.select("shingle", "x.*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    met = _candidates(rare.withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int")), spread, ["shingle", "part"])
+    return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+
+
+def _pairs_between_groups(rare: DataFrame) -> DataFrame:
+    """All pairs of sets in different groups that can still be similar enough."""
+    return _candidates(rare, rare, ["shingle"]).where("node < node_b").select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5) -> DataFrame:
@@ -160,21 +189,27 @@ def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5) ->
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     first = stored(spark, texts.mapInArrow(partial(_first_fragments, size=size), "doc_id long, n_shingles long, node long, head array<int>"), "first-fragments")
-    chosen = texts.join(_may_link(first), "doc_id").select("node", "text")
+    chosen = texts.join(_may_link(first), "doc_id").select("node", "text", "own")
     table = stored(
         spark,
-        chosen.mapInArrow(partial(_fragments, size=size), "node long, n long, fragment int, shingles array<bigint>").dropDuplicates(["node", "fragment"]),
+        chosen.mapInArrow(partial(_fragments, size=size), "node long, n long, own long, fragment int, shingles array<bigint>").dropDuplicates(["node", "fragment"]),
         "fragments",
     )
     fragments = table.where("fragment >= 0")
     links = _links(spark, _leader_pairs(table.where("fragment < 0")), fragments)
     groups = components(spark, links)
-    more = _links(spark, _pairs_between_groups(spark, fragments, groups), fragments)
+    rare = _prefixes(spark, fragments, groups)
+    central = _links(spark, _central_pairs(rare), fragments)
+    if not central.isEmpty():  # most of what is left joins the large groups here
+        links = links.union(central)
+        groups = components(spark, links)
+        rare = _named_groups(rare.drop("component"), groups)
+    more = _links(spark, _pairs_between_groups(rare), fragments)
     if not more.isEmpty():
         groups = components(spark, links.union(more))
     # the smallest id of each set, then of each group of sets
     least = first.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
-    named = least.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = _named_groups(least, groups)
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(smallest, "component").select("node", "component_id")
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
