@@ -3,6 +3,7 @@
 Natural text in a language that the vocabulary knows has long tokens, few bytes spelled out, and
 varied tokens. Upper-case shouting, symbol noise and encoded data have short tokens, foreign bytes
 are spelled out, and repeated text has little token entropy. Each script has a band of its own.
+Languages with long words need more tokens a word, so there the length of the tokens decides.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ FIRST_BYTES = {
     "east_asian": [(0xE3, 0xED)],
     "other": [(0xE1, 0xE1), (0xF0, 0xF4)],
 }
+#: Latin texts with at least this share of letters from U+1E80 to U+1EFF are Vietnamese: short words, most of them with tone marks.
+TONE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -45,11 +48,14 @@ class Band:
     max_byte_share: float
     #: Bits per token that a long text needs. Short texts can't reach them: with n tokens, 12 / sqrt(n) less is enough.
     min_entropy: float
+    #: More tokens a word are right for long words: tokens with this many characters on average, and few symbols.
+    long_word_chars_per_token: float = float("inf")
 
 
 #: The vocabulary spells out most scripts other than Latin, so their bands allow it.
 BANDS = {
-    "latin": Band(1.5, 8.0, 3.55, 0.1, 6.5),
+    "latin": Band(1.5, 8.0, 3.55, 0.1, 6.5, 1.75),
+    "vietnamese": Band(1.0, 8.0, 3.55, 0.1, 5.5),
     "greek": Band(0.5, 8.0, 15.0, 0.6, 4.5),
     "cyrillic": Band(1.0, 8.0, 8.0, 0.3, 6.0),
     "hebrew": Band(0.3, 8.0, 20.0, 0.9, 4.0),
@@ -134,7 +140,10 @@ def _script(data: np.ndarray, offsets: np.ndarray) -> list[str]:
         for low, high in FIRST_BYTES[name]:
             kind[low : high + 1] = i
     counts = np.stack([_byte_count(kind == i, data, offsets) for i in range(len(SCRIPTS))])
-    return [SCRIPTS[i] for i in counts.argmax(axis=0)]
+    marked = np.zeros(len(data), bool)
+    marked[:-1] = (data[:-1] == 0xE1) & ((data[1:] == 0xBA) | (data[1:] == 0xBB))
+    toned = np.diff(np.searchsorted(np.flatnonzero(marked), offsets)) > TONE_SHARE * counts[0]
+    return ["vietnamese" if i == 0 and tone else SCRIPTS[i] for i, tone in zip(counts.argmax(axis=0), toned, strict=True)]
 
 
 def _byte_count(chosen: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -175,11 +184,12 @@ def with_verdict(figures: DataFrame, bands: dict[str, Band] = BANDS) -> DataFram
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     inside = F.lit(False)
     for script, band in bands.items():
+        long_words = (F.col("chars_per_token") >= band.long_word_chars_per_token) & (10 * F.col("n_symbols") <= F.col("word_chars"))
         inside |= (
             (F.col("script") == script)
             & F.col("chars_per_token").between(band.min_chars_per_token, band.max_chars_per_token)
             & (F.col("byte_share") <= band.max_byte_share)
-            & (F.col("n_tokens") <= band.max_tokens_per_word * F.col("n_words"))
+            & ((F.col("n_tokens") <= band.max_tokens_per_word * F.col("n_words")) | long_words)
             & (F.col("entropy") >= band.min_entropy - 12 / F.sqrt(F.greatest("n_tokens", F.lit(1))))
         )
     return figures.withColumn("base_failed", failed).withColumn("kept", ~failed & inside)

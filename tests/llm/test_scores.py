@@ -64,6 +64,25 @@ def test_fertility_figures(spark, odd):
     assert (by_id[4].n_words, by_id[4].word_chars, by_id[4].n_dup_lines) == (3, 4, 0)
 
 
+def test_fertility_keeps_clean_text_of_other_languages(spark):
+    # openings of the Declaration of Human Rights; the noise is made up for the test
+    clean = {
+        "fi": "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. Jokainen on oikeutettu kaikkiin tässä julistuksessa esitettyihin oikeuksiin ja vapauksiin ilman minkäänlaista rotuun, väriin, sukupuoleen, kieleen, uskontoon, poliittiseen tai muuhun mielipiteeseen, kansalliseen tai yhteiskunnalliseen alkuperään, omaisuuteen, syntyperään tai muuhun tekijään perustuvaa erotusta.",
+        "et": "Kõik inimesed sünnivad vabadena ja võrdsetena oma väärikuselt ja õigustelt. Neile on antud mõistus ja südametunnistus ja nende suhtumist üksteisesse peab kandma vendluse vaim. Igal inimesel peavad olema kõik käesoleva deklaratsiooniga väljakuulutatud õigused ja vabadused, olenemata rassist, nahavärvusest, soost, keelest, usulisest, poliitilisest või muudest veendumustest.",
+        "hu": "Minden emberi lény szabadon születik és egyenlő méltósága és joga van. Az emberek, ésszel és lelkiismerettel bírván, egymással szemben testvéri szellemben kell hogy viseltessenek. Mindenki, bármely megkülönböztetésre, nevezetesen fajra, színre, nemre, nyelvre, vallásra, politikai vagy bármely más véleményre, nemzeti vagy társadalmi eredetre, vagyonra, születésre, vagy bármely más körülményre való tekintet nélkül hivatkozhat a jelen Nyilatkozatban kinyilvánított összes jogokra és szabadságokra.",
+        "tr": "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler. Herkes, ırk, renk, cinsiyet, dil, din, siyasi veya diğer herhangi bir akide, milli veya içtimai menşe, servet, doğuş veya herhangi diğer bir fark gözetilmeksizin işbu Beyannamede ilan olunan tekmil haklardan ve bütün hürriyetlerden istifade edebilir.",
+        "vi": "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền. Mọi con người đều được tạo hoá ban cho lý trí và lương tâm và cần phải đối xử với nhau trong tình bằng hữu. Mọi người đều được hưởng tất cả những quyền và tự do nêu trong Bản tuyên ngôn này.",
+    }
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    noise = {
+        "symbols": " ".join(f"{w}%%%" for w in clean["fi"].split()),
+        "letters": " ".join("".join(letters[(i * i * 7 + k * k * 3 + i * k * 5) % 26] for k in range(12)) for i in range(60)),
+    }
+    texts = spark.createDataFrame(list((clean | noise).items()), "doc_id string, text string")
+    rows = fertility.with_verdict(fertility.text_figures(texts, tokenizer_file("piece_bpe_32k.model"))).collect()
+    assert {r.doc_id for r in rows if r.kept} == set(clean)
+
+
 def test_fingerprints(spark, odd):
     a, b = " ".join(f"w{i}" for i in range(3000)), " ".join(f"w{i}" for i in range(1500))
     row = spark.createDataFrame([(a, b)], "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
