@@ -46,6 +46,15 @@ def test_hidden_words_are_restored(spark):
     assert "hidden" in toxicity.restored_words(pa.array(["so h i d d e n here"]), decoder)[0]
 
 
+def test_spaced_out_words_are_split(spark):
+    # made-up texts for the test
+    plain = spark.createDataFrame([("you are a moron and i am an idiot or a fool",)] * 3, "text string")
+    decoder = toxicity.learn_decoder(plain)
+    for text, word in (("such a m o r o n here", "moron"), ("well y o u i d i o t there", "idiot"), ("I m 0 r o n", "moron")):
+        found, _, place = toxicity.restored_words(pa.array([text]), decoder)
+        assert word in [found[k] for k in place]
+
+
 def test_language_model_counts(spark, odd):
     rows = maxent_lm.score_texts(spark, odd, F.coalesce(F.col("doc_id") == 4, F.lit(True))).collect()
     counts = Counter({"word": 40_000, None: 4})
