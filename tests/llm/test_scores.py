@@ -55,6 +55,15 @@ def test_spaced_out_words_are_split(spark):
         assert word in [found[k] for k in place]
 
 
+def test_rare_insults_are_learned(spark):
+    # made-up texts for the test: one in twelve holds an insult, and no word but that tells them apart
+    rows = [(i, f"word{i} some plain words {'dimwit' if i % 12 == 1 else 'people'} said", int(i % 12 == 1)) for i in range(75)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    insult, plain = model.score(pa.array(["what a dimwit", "what a day"]))
+    assert "dimwit" in model.weights and insult > 0.5 > plain
+
+
 def test_language_model_counts(spark, odd):
     rows = maxent_lm.score_texts(spark, odd, F.coalesce(F.col("doc_id") == 4, F.lit(True))).collect()
     counts = Counter({"word": 40_000, None: 4})
