@@ -2,9 +2,11 @@
 
 The softmax is factored by word class: first the class of the next word, from weights of hashed
 features of the words before it (the last word, a skip over it to the one before, and the last
-word with the class before it), then the word within its class, from its count. Tasks update the
-weights by gradient steps on their own texts; after each round the weights are averaged. Texts are
-scored in numpy batches. Frequent words carry their counts along; the others are joined.
+word with the class before it), then the word within its class, from its count and a weight for
+each pair of a word and the one before it. Tasks update the weights of classes by gradient steps on
+their own texts; after each round the weights are averaged. Those of word pairs follow from counts
+and stay a distributed table with a row for each pair of the corpus. Texts are scored in numpy
+batches. Frequent words carry their counts along; other words and all pairs are joined.
 """
 
 from __future__ import annotations
@@ -33,18 +35,29 @@ CLASSES = 50
 BUCKETS = 1 << 14
 #: A word as frequent as this share of all tokens is looked up in each task; there are at most 1 / HEAD of them.
 HEAD = 2e-6
+#: Within a class, what follows a word is learned as if its class's words had followed it so often before, by their counts.
+PRIOR = 50.0
 STEP = 16_384
 BLOCKS = 16
 
 
 @dataclass
 class Tokens:
-    """All words of some texts with an end token after each text: hash, class, hashed features and text."""
+    """All words of some texts with an end token after each text: hash, class, hashed features, text, and the word before."""
 
     word: np.ndarray
     kind: np.ndarray
     features: np.ndarray
     text: np.ndarray
+    last: np.ndarray
+
+    def pairs(self) -> np.ndarray:
+        """Hash of each token with the one before it."""
+        return mix(mix(self.last) + self.word)
+
+    def follows(self) -> np.ndarray:
+        """Hash of each token's class with the token before it."""
+        return mix(mix(self.last ^ np.uint64(0x5555555555555555)) + self.kind.astype(np.uint64))
 
 
 def tokens(texts: pa.Array) -> Tokens:
@@ -63,7 +76,7 @@ def tokens(texts: pa.Array) -> Tokens:
         skip[at], before[at] = END, END_CLASS
     hashed = [last, mix(skip + np.uint64(1)), mix(last + before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]
     features = np.stack([(mix(h) & np.uint64(BUCKETS - 1)).astype(np.int64) for h in hashed], axis=1) if len(word) else np.empty((0, 3), np.int64)
-    return Tokens(word, kind, features, text)
+    return Tokens(word, kind, features, text, last)
 
 
 def _log_softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -143,8 +156,42 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(found.kind[first].astype(np.int32)), pa.array(n)], ["word", "kind", "n"])
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, size=16 << 20):
+        found = tokens(batch.column(0))
+        pair, first, n = np.unique(found.pairs(), return_index=True, return_counts=True)
+        columns = [pair.view(np.int64), found.follows()[first].view(np.int64), found.word[first].view(np.int64), found.kind[first].astype(np.int32), n]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["pair", "follows", "word", "kind", "n"])
+
+
+def pair_weights(spark: SparkSession, texts: DataFrame, counts: DataFrame, class_size: np.ndarray) -> DataFrame:
+    """Rows (pair, weight): log10 of what a word before adds to a word's share of its class, and of what it adds to the class's sum.
+
+    With the share q of a word in its class, n times the pair and m times the class after the word
+    before, the softmax over the class gives (PRIOR q + n) / (PRIOR + m): the weight of the pair is
+    log(1 + n / (PRIOR q)), and the sum over all words of the class is 1 + m / PRIOR.
+    """
+    pairs = texts.mapInArrow(_count_pairs, "pair long, follows long, word long, kind int, n long")
+    pairs = stored(spark, pairs.groupBy("pair", "follows", "word", "kind").agg(F.sum("n").alias("n")), "pair-counts")
+    size = F.element_at(F.array(*(F.lit(float(x)) for x in class_size)), F.col("kind") + 1)
+    words = counts.select("word", F.col("n").alias("n_word"))
+    gains = pairs.join(words, "word").select("pair", F.log10(1 + F.col("n") * size / (PRIOR * (F.col("n_word") + 1))).alias("weight"))
+    sums = pairs.groupBy(F.col("follows").alias("pair")).agg((-F.log10(1 + F.sum("n") / PRIOR)).alias("weight"))
+    return gains.union(sums)
+
+
+def _lists(text: np.ndarray, key: np.ndarray, n: int) -> list[pa.Array]:
+    """For each of n texts, its different keys and how often it has each."""
+    order = np.lexsort((key, text))
+    text, key = text[order], key[order]
+    first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (key[1:] != key[:-1])][: len(text)])
+    ends = pa.array(np.searchsorted(text[first], np.arange(n + 1)).astype(np.int32))
+    times = np.diff(np.r_[first, len(text)]).astype(np.int32)
+    return [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (key[first].view(np.int64), times)]
+
+
 def _score(weights: np.ndarray, bias: np.ndarray, class_size: np.ndarray, head: np.ndarray, head_counts: np.ndarray):
-    """Each text's sums over its tokens, and its words that are not in the head with how often it has them."""
+    """Each text's sums over its tokens, and its words that are not in the head and its pairs, with how often it has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
@@ -155,15 +202,9 @@ def _score(weights: np.ndarray, bias: np.ndarray, class_size: np.ndarray, head:
             known = head[at] == found.word if len(head) else np.zeros(len(at), bool)
             log_count = np.zeros(len(at))
             log_count[known] = np.log10(head_counts[at[known]] + 1)
-            text, word = found.text[~known], found.word[~known]
-            order = np.lexsort((word, text))
-            text, word = text[order], word[order]
-            first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (word[1:] != word[:-1])][: len(text)])
-            ends = np.searchsorted(text[first], np.arange(n + 1)).astype(np.int32)
-            times = np.diff(np.r_[first, len(text)])
-            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (word[first].view(np.int64), times.astype(np.int32))]
+            lists = _lists(found.text[~known], found.word[~known], n) + _lists(np.r_[found.text, found.text], np.r_[found.pairs(), found.follows()], n)
             sums = [pa.array(x) for x in (np.bincount(found.text, minlength=n), np.bincount(found.text[known], minlength=n), np.bincount(found.text, log_count, n), np.bincount(found.text, model, n))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, *lists], ["doc_id", "n_tokens", "n_known", "counts", "model", "words", "times"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, *lists], ["doc_id", "n_tokens", "n_known", "counts", "model", "words", "times", "pairs", "pair_times"])
 
     return run
 
@@ -193,22 +234,24 @@ def score_texts(spark: SparkSession, documents: DataFrame, held_out) -> DataFram
     kind = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(
         _score(weights, bias, class_size, head, head_counts),
-        f"id {kind}, n_tokens long, n_known long, counts double, model double, words array<bigint>, times array<int>",
+        f"id {kind}, n_tokens long, n_known long, counts double, model double, words array<bigint>, times array<int>, pairs array<bigint>, pair_times array<int>",
     )
     sums = stored(spark, scored.withColumn("row", F.monotonically_increasing_id()), "text-sums")
     rare = sums.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", "x.words", "x.times")
     of_rare = rare.join(counts.select("word", "n"), F.col("words") == F.col("word")).groupBy("row").agg(
         F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counts")
     )
+    own = sums.select("row", F.explode(F.arrays_zip("pairs", "pair_times")).alias("x")).select("row", "x.pairs", "x.pair_times")
+    of_pairs = own.join(pair_weights(spark, learned, counts, class_size), F.col("pairs") == F.col("pair")).groupBy("row").agg(F.sum(F.col("pair_times") * F.col("weight")).alias("within"))
     log_counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-    return sums.drop("words", "times").join(of_rare, "row", "left").select(
+    return sums.drop("words", "times", "pairs", "pair_times").join(of_rare, "row", "left").join(of_pairs, "row", "left").select(
         "id.doc_id",
         "id.held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
-        (log_counts + F.col("model")).alias("score"),
+        (log_counts + F.col("model") + F.coalesce("within", F.lit(0.0))).alias("score"),
     )
 
 

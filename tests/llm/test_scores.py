@@ -74,6 +74,15 @@ def test_language_model_counts(spark, odd):
     assert all(r.score < 0 for r in rows)
 
 
+def test_word_order_counts_within_a_class(spark):
+    # made-up texts for the test; all words end alike, so only the words before tell them apart
+    known, mixed = "red bed fed led wed", "led fed bed red wed"
+    texts = spark.createDataFrame([(i, known) for i in range(60)] + [(100, known), (101, mixed)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in maxent_lm.score_texts(spark, texts, F.col("doc_id") >= 100).collect()}
+    assert rows[100].base_score == pytest.approx(rows[101].base_score)
+    assert 0 > rows[100].score > rows[101].score + 1.5
+
+
 def test_fertility_figures(spark, odd):
     figures = fertility.with_verdict(fertility.text_figures(odd, tokenizer_file("piece_bpe_32k.model"))).collect()
     by_id = {r.doc_id: r for r in figures}
