@@ -1,6 +1,7 @@
 import random
 import re
 
+from corpus_pipeline import one_of_each_group
 from pickwise.llm.components import components
 from pickwise.llm.jaccard_join import similar_groups
 
@@ -55,3 +56,12 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).selectExpr("id as b", "id - 1 as a").union(spark.createDataFrame([(1001, 1000)], "b long, a long"))
     found = {r.node: r.component for r in components(spark, edges).collect()}
     assert found == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
+
+
+def test_repeated_rows_stay_once(spark):
+    # made-up texts for the test
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, b), (None, b), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id, r.text) for r in one_of_each_group(spark, docs, "").collect()), key=str)
+    assert found == sorted([(1, a), (3, b), (3, c), (None, b), (None, b), (4, None)], key=str)
