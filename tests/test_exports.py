@@ -91,3 +91,20 @@ def test_folder_reader_keeps_carriage_returns(spark, tmp_path):
     fields = X.positional_fields(spark.createDataFrame([("f", 1, "a,,b\r")], "file_name string, line_no long, line string"))
     assert fields.first()["fields"] == ["a", "", "b\r"]
     assert fields.select(F.col("n_fields")).first()[0] == 3
+
+
+def test_one_large_file_is_numbered_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pickwise.sources.exports import read_export_lines
+
+    for name, n in (("a.csv", 3000), ("b.csv", 10)):
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_export_lines(spark, str(tmp_path)).select("file_name", "line_no", "line", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3010 and all(r.line_no == int(r.line) for r in rows)
+    assert len({r.task for r in rows if r.file_name.endswith("a.csv")}) > 5
