@@ -7,7 +7,6 @@ they run inside the JVM with no Python worker.
 from __future__ import annotations
 
 import re
-from itertools import combinations as positions_of
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,29 +64,6 @@ def _masked(arr: str, mask_filter: str) -> str:
     return f"transform({masks}, m -> filter({arr}, (x, i) -> (shiftright(m, i) & 1) = 1))"
 
 
-def _placed(arr: str, k: int, width: int) -> str:
-    """The items at every k ascending positions of the array that exist."""
-    places = ", ".join(f"array({', '.join(map(str, p))})" for p in positions_of(range(width), k))
-    if not places:
-        return "array()"
-    inside = f"filter(array({places}), p -> p[{k - 1}] < size({arr}))"
-    return f"transform({inside}, p -> array({', '.join(f'{arr}[p[{i}]]' for i in range(k))}))"
-
-
-def combinations(items: str, k: int, max_width: int | None = None) -> Column:
-    """All k-element combinations of a sorted, distinct array column, each in sorted order.
-
-    ``max_width``, when known, drops the branch for baskets wider than ``MASK_WIDTH``.
-    """
-    arr = _name(items)
-    wide = "" if max_width is not None and max_width <= MASK_WIDTH else \
-        f"WHEN size({arr}) > {MASK_WIDTH} THEN {_grown_combinations(arr, k)} "
-    return F.expr(
-        f"CASE WHEN size({arr}) < {k} THEN array() {wide}"
-        f"ELSE {_placed(arr, k, MASK_WIDTH if max_width is None else min(max_width, MASK_WIDTH))} END"
-    )
-
-
 def subsets(items: str, max_size: int, max_width: int | None = None) -> Column:
     """All non-empty combinations of a sorted, distinct array column up to ``max_size`` items."""
     arr = _name(items)

@@ -4,18 +4,16 @@ A basket table has an ``items`` column: a sorted array of distinct items (ints o
 N counts every non-null basket, empty ones included, and an itemset is frequent when it occurs
 in at least ``ceil(min_support * N)`` baskets.
 
-Mining is level-wise (Apriori) on DataFrames. Level 1 counts items with a partial aggregate.
-Level k generates each basket's k-combinations in the JVM, keeps those whose leading and
-trailing (k-1)-subsets are frequent (two broadcast hash semi-joins against the previous level),
-and counts them with a map-side partial aggregate before the shuffle. Because
-partial aggregation merges a hot item's rows inside each task, a champion present in a third of
-all baskets costs no more than any other key. The frequent sets of one level are bounded by
-``C(width, k) / min_support``, which bounds what is broadcast; the row count is checked too.
-
-MLlib's FP-Growth in its parallel form (PFP) is available as ``method="fpgrowth"`` and gives
-identical itemsets; on the match feed the DataFrame Apriori ran 2-6x faster, since its levels
-are plain partial aggregates that use every core, while PFP builds one conditional tree per
-item group.
+Mining is level-wise (Apriori). Items are counted first, and baskets are cut to the frequent ones.
+Pairs are generated inside each row and counted with a map-side partial aggregate, so a champion
+present in a third of all baskets costs no more than any other key. Larger itemsets grow only from
+frequent ones and are counted by bitmaps, without shuffling or expanding a basket. The frequent
+sets of a level are at most ``C(width, k) / min_support``, however many baskets there are; only they
+pass through the driver.
+
+Beyond a million frequent sets in one level, mining goes on with MLlib's FP-Growth in its parallel
+form (PFP), which keeps them distributed and gives identical itemsets. ``method="fpgrowth"`` asks for
+it from the start.
 """
 
 from __future__ import annotations
@@ -24,12 +22,16 @@ import math
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.config import BROADCAST_ROW_LIMIT, checkpoint_root
-from pickwise.functions.baskets import combinations, pairs, subsets
+from pickwise.config import BROADCAST_ROW_LIMIT
+from pickwise.functions.baskets import pairs, subsets
+from pickwise.operators.bitmaps import frequent_among, grown, numbered_baskets
+
 
 def min_count(n: int, min_support: float) -> int:
     """``ceil(min_support * n)`` in exact decimal arithmetic, never below 1."""
@@ -46,69 +48,55 @@ def _baskets(baskets: DataFrame, items_col: str) -> DataFrame:
     return baskets.select(F.col(items_col).alias("items")).where(F.col("items").isNotNull())
 
 
-def _keep_candidates(combos: DataFrame, prev: DataFrame, k: int) -> DataFrame:
-    """Keep k-combinations whose first and last k-1 items are both frequent (Apriori).
-
-    Both checks are hash semi-joins against the frequent (k-1)-sets, whose size is bounded by
-    the support and checked before they are broadcast.
-    """
-    frequent = prev.select(F.col("items").alias("_sub"))
-    if prev.count() <= BROADCAST_ROW_LIMIT:
-        frequent = F.broadcast(frequent)
-    head = F.slice("items", 1, k - 1)
-    tail = F.slice("items", 2, k - 1)
-    return (
-        combos.join(frequent, head == F.col("_sub"), "left_semi")
-        .join(frequent, tail == F.col("_sub"), "left_semi")
-    )
-
-
 def mine_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size: int | None = None,
                   items_col: str = "items", method: str = "apriori") -> Mined:
     """Frequent itemsets of every size (or up to ``max_size``) with their counts."""
-    checkpoint_root(baskets.sparkSession)
+    if method not in ("apriori", "fpgrowth"):
+        raise ValueError(f"unknown mining method {method!r}")
     b = _baskets(baskets, items_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = b.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
         n, width = int(stats["n"]), int(stats["w"] or 0)
         mc = min_count(n, min_support)
         largest = width if max_size is None else min(width, max_size)
-        if method == "fpgrowth":
-            return Mined(_fpgrowth(b, n, mc, largest), n, mc)
-        if method != "apriori":
-            raise ValueError(f"unknown mining method {method!r}")
-        levels = []
-        prev = (
-            b.select(F.explode("items").alias("item"))
-            .groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-            .where(F.col("freq") >= mc)
-            .select(F.array("item").alias("items"), "freq")
-            .checkpoint(eager=True)
-        )
-        levels.append(prev)
-        for k in range(2, largest + 1):
-            combos = b.where(F.size("items") >= k).select(
-                F.explode(combinations("items", k, width)).alias("items"))
-            # Each level is checkpointed: the next level refers to it twice, so without a cut
-            # the plan would double in size with every level.
-            level = (
-                _keep_candidates(combos, prev, k)
-                .groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
-                .where(F.col("freq") >= mc)
-                .checkpoint(eager=True)
-            )
-            if level.isEmpty():
-                break
-            levels.append(level)
-            prev = level
-        out = levels[0]
-        for lv in levels[1:]:
-            out = out.unionByName(lv)
-        return Mined(out, n, mc)
+        mined = _apriori(b, mc, largest) if method == "apriori" else None
+        return Mined(_fpgrowth(b, n, mc, largest) if mined is None else mined, n, mc)
     finally:
         b.unpersist()
 
 
+def _apriori(b: DataFrame, mc: int, largest: int) -> DataFrame | None:
+    """Frequent itemsets of up to ``largest`` items, or None if a level has too many for the driver."""
+    counts = b.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    singles = counts.where(F.col("freq") >= mc).limit(BROADCAST_ROW_LIMIT + 1).toArrow().sort_by("item")
+    if len(singles) > BROADCAST_ROW_LIMIT:
+        return None
+    items = singles["item"].combine_chunks()
+    levels = [(np.arange(len(items))[:, None], singles["freq"].to_numpy())]
+    if largest > 1 and len(items) > 1:
+        cut = numbered_baskets(b, items).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            found = pair_counts(cut).where(F.col("freq") >= mc).limit(BROADCAST_ROW_LIMIT + 1).toArrow()
+            found = found.sort_by([("item_a", "ascending"), ("item_b", "ascending")])
+            level = np.column_stack([found["item_a"], found["item_b"]]), found["freq"].to_numpy()
+            while len(level[0]):
+                if len(level[0]) > BROADCAST_ROW_LIMIT:
+                    return None
+                levels.append(level)
+                if len(levels) == largest:
+                    break
+                blocks = [frequent_among(cut, sets, mc) for sets in grown(level[0])]
+                level = tuple(map(np.concatenate, zip(*blocks))) if blocks else ([], [])
+        finally:
+            cut.unpersist()
+    tables = [pa.table({
+        "items": pa.ListArray.from_arrays(
+            pa.array(np.arange(len(sets) + 1) * sets.shape[1], pa.int32()), items.take(pa.array(sets.ravel()))),
+        "freq": pa.array(freq, pa.int64())}) for sets, freq in levels]
+    kind = b.schema["items"].dataType.simpleString()
+    return b.sparkSession.createDataFrame(pa.concat_tables(tables)).select(F.col("items").cast(kind), "freq")
+
+
 def _fpgrowth(b: DataFrame, n: int, mc: int, width: int) -> DataFrame:
     from pyspark.ml.fpm import FPGrowth
 
