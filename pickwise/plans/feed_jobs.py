@@ -138,10 +138,19 @@ def unknown_champions(spark: SparkSession, folder: str) -> DataFrame:
 
 def games_current_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the current-version table at ``target`` (a fresh folder below the
-    checkpoint root when not given) and return its key columns."""
+    checkpoint root when not given) and return its key columns.
+
+    A run reads only deliveries that arrived since the newest one in the table, and changes nothing
+    if there are none. Rows that arrived in the same instant as that one are told apart by key.
+    """
     from pickwise.config import scratch_path
-    from pickwise.operators.upsert import upsert_current
+    from pickwise.operators.upsert import read_current, upsert_current
 
     path = target or scratch_path(spark, "current_games")
-    table = upsert_current(read_games(spark, folder), path)
-    return table.select("gameId", "ingested_at", "winner")
+    rows, table = read_games(spark, folder), read_current(spark, path)
+    if table is not None:
+        newest = table.agg(F.max("ingested_at")).first()[0]
+        if newest is not None:
+            merged = table.where(F.col("ingested_at") == newest).select("gameId", "ingested_at")
+            rows = rows.where(F.col("ingested_at") >= newest).join(merged, ["gameId", "ingested_at"], "left_anti")
+    return upsert_current(rows, path).select("gameId", "ingested_at", "winner")

@@ -46,12 +46,18 @@ def _nb(spark: SparkSession, folder: str, train_rows: int):
     return MD.fit_naive_bayes(train), test
 
 
+def training_rows(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS) -> DataFrame:
+    """The first usable rows of the feed by match and delivery, with their features."""
+    return MD.as_vectors(MD.features(read_games(spark, folder)).orderBy("gameId", "ingested_at").limit(train_rows))
+
+
 def fit_and_keep(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS,
                  model_path: str | None = None) -> tuple[MD.NaiveBayesFit, str]:
     """Fit naive Bayes on the first ``train_rows`` usable rows and save it at ``model_path``, or
     in a fresh folder below the checkpoint root; later jobs score with the saved model."""
-    first = MD.features(read_games(spark, folder)).orderBy("gameId", "ingested_at").limit(train_rows)
-    fit = MD.fit_naive_bayes(MD.as_vectors(first).persist())
+    rows = training_rows(spark, folder, train_rows).persist()
+    fit = MD.fit_naive_bayes(rows)
+    rows.unpersist()
     path = model_path or scratch_path(spark, "winner-model")
     fit.model.write().overwrite().save(path)
     return fit, path
@@ -68,6 +74,16 @@ def naive_bayes_model(spark: SparkSession, folder: str, train_rows: int = TRAIN_
     return spark.createDataFrame(rows, "label double, n_rows bigint, log_prior double, log_theta array<double>")
 
 
+def export_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Line, match, label and features of every complete match in the daily exports, whatever its winner."""
+    valid = X.classify_lines(read_table(spark, folder, "game_lines")).where(F.col("kind") == "valid")
+    matches = X.typed_matches(X.with_values(valid), "line_id")
+    return MD.as_vectors(MD.complete(matches).select(
+        "line_id", "gameId",
+        F.when(F.col("winner").isin(1, 2), (F.col("winner") - 1).cast("double")).alias("label"),
+        F.array(*MD.raw_features()).alias("features")))
+
+
 def export_winner_predictions(spark: SparkSession, folder: str, train_rows: int = TRAIN_ROWS,
                               model_path: str | None = None) -> DataFrame:
     """Predict the winner of every complete match in the daily exports with a kept model.
@@ -77,13 +93,7 @@ def export_winner_predictions(spark: SparkSession, folder: str, train_rows: int
     from pyspark.ml.classification import NaiveBayesModel
 
     path = model_path or fit_and_keep(spark, folder, train_rows)[1]
-    valid = X.classify_lines(read_table(spark, folder, "game_lines")).where(F.col("kind") == "valid")
-    matches = X.typed_matches(X.with_values(valid), "line_id")
-    rows = MD.as_vectors(MD.complete(matches).select(
-        "line_id", "gameId",
-        F.when(F.col("winner").isin(1, 2), (F.col("winner") - 1).cast("double")).alias("label"),
-        F.array(*MD.raw_features()).alias("features")))
-    return MD.scored(NaiveBayesModel.load(path), rows).select(
+    return MD.scored(NaiveBayesModel.load(path), export_features(spark, folder)).select(
         "line_id", "gameId", "label", "prob_0", "prob_1", "prediction")
 
 
