@@ -9,7 +9,9 @@ per band value, which joins large groups without making all their pairs. The lea
 the fewest shingles of its own: among edited copies of a text, that is the text they come from, which
 is closer to each of them than they are to each other. An exact pass then finds
 every link that is left between different groups: it looks only at shingles that two groups share,
-the rarest first, and only at sets with enough of them.
+the rarest first, and only at sets with enough of them. A set whose shared shingles all lie in one
+other set of its group has no more in common with an outsider than that one has. So the one stands
+for all such sets, and these are looked at only where they are small enough for a link.
 """
 
 from __future__ import annotations
@@ -106,13 +108,17 @@ def _enough(overlap: Column, n: Column, m: Column) -> Column:
     return 100 * overlap >= PERCENT * (n + m - overlap)
 
 
-def _links(spark: SparkSession, pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough, from the sum of their overlaps in all fragments."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of both sets and the sum of their overlaps in all fragments."""
     a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("shingles").alias("left"))
     b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("shingles").alias("right"))
-    overlap = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("part"))
-    sums = overlap.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("overlap"))
-    return stored(spark, sums.where(_enough(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b"), "links")
+    parts = pairs.select("a", "b").join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("part"))
+    return parts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("overlap"))
+
+
+def _links(spark: SparkSession, pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar enough."""
+    return stored(spark, _overlaps(pairs, fragments).where(_enough(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b"), "links")
 
 
 def _may_link(first: DataFrame) -> DataFrame:
@@ -140,30 +146,39 @@ def _named_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _prefixes(spark: SparkSession, fragments: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rarest shingles that each set shares with other groups, as many as a similar set can't all lack.
+def _shared(spark: SparkSession, fragments: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets that other groups hold enough shingles of for a link, with those shingles, the rarest first.
 
-    most is the number of all its shingles in other groups, and weight how common they are on average.
+    most is their number, and weight how common the set's shingles are on average.
     """
     tokens = _named_groups(fragments, groups).select("node", "n", "component", F.explode("shingles").alias("shingle"))
     shared = tokens.groupBy("shingle").agg(F.count("*").alias("df"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     ranked = tokens.join(shared.select("shingle", "df"), "shingle").groupBy("node", "n", "component").agg(
         F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("common"), (F.sum("df") / F.col("n")).alias("weight")
     )
-    needed = F.ceil(F.col("n") * PERCENT / 100)
-    prefix = F.slice("common", 1, (F.size("common") - needed + 1).cast("int"))
-    rare = ranked.where(F.size("common") >= needed).select("node", "n", "component", F.size("common").alias("most"), "weight", F.explode(prefix).alias("x"))
-    return stored(spark, rare.select("node", "n", "component", "most", "weight", "x.shingle"), "prefixes")
+    enough = ranked.where(F.size("common") >= _needed(F.col("n")))
+    return stored(spark, enough.select("node", "n", "component", F.size("common").alias("most"), "weight", F.col("common.shingle").alias("common")), "shared")
+
 
+def _needed(n: Column) -> Column:
+    """Shingles that a set of n must have in common with a similar one."""
+    return F.ceil(n * PERCENT / 100)
 
-def _candidates(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+
+def _rarest(sets: DataFrame, least: str) -> DataFrame:
+    """A row for each of the rarest shared shingles of a set, as many as a similar set of size least or more can't all lack."""
+    prefix = F.slice("common", 1, (F.col("most") - _needed(F.col(least)) + 1).cast("int"))
+    return sets.withColumn("shingle", F.explode(prefix)).drop("common")
+
+
+def _candidates(rows: DataFrame, others: DataFrame, keys: list[str], least: str = "n") -> DataFrame:
     """Pairs of sets in different groups that meet in the keys and can still be similar enough.
 
     Two such sets have at most those shingles in common that each shares with any other group. This
     rules out sets that lie just too far from a large group, without a look at its members.
     """
-    other = others.select(*keys, *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "component", "most")))
-    near = _enough(F.least("n", "n_b", "most", "most_b"), F.col("n"), F.col("n_b")) & (F.col("component") != F.col("component_b"))
+    other = others.select(*keys, *(F.col(c).alias(f"{c}_b") for c in dict.fromkeys(("node", "n", "component", "most", least))))
+    near = _enough(F.least("n", "n_b", "most", "most_b"), F.col(least), F.col(f"{least}_b")) & (F.col("component") != F.col("component_b"))
     return rows.join(other, keys).where(near)
 
 
@@ -175,9 +190,37 @@ def _central_pairs(rare: DataFrame) -> DataFrame:
     return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
-def _pairs_between_groups(rare: DataFrame) -> DataFrame:
-    """All pairs of sets in different groups that can still be similar enough."""
-    return _candidates(rare, rare, ["shingle"]).where("node < node_b").select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
+def _with_stand_ins(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """Rows (node, n, component, most, stand_in) for the sets with shared shingles.
+
+    The stand-in is the set of the group that shares most, if it holds all that this one shares, and
+    else the set itself.
+    """
+    centres = sets.groupBy("component").agg(F.max(F.struct("most", "node")).alias("x"), F.count("*").alias("size")).where("size > 1").select("component", F.col("x.node").alias("centre"))
+    members = stored(spark, sets.join(centres, "component").select("component", "centre", "node", F.explode("common").alias("shingle")), "members")
+    held = members.where("node = centre").select("component", "shingle")
+    apart = members.join(held, ["component", "shingle"], "left_anti").select("node").distinct().withColumn("apart", F.lit(True))
+    told = sets.drop("common", "weight").join(centres, "component", "left").join(apart, "node", "left")
+    stand_in = F.when(F.col("apart").isNull(), F.col("centre"))
+    return stored(spark, told.select("node", "n", "component", "most", F.coalesce(stand_in, "node").alias("stand_in")), "stand-ins")
+
+
+def _links_between_groups(spark: SparkSession, sets: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Links between all groups that have any: of sets that stand for others, or of those they stand for."""
+    members = _with_stand_ins(spark, sets)
+    sizes = members.groupBy(F.col("stand_in").alias("node")).agg(F.min("n").alias("least"))
+    rare = stored(spark, _rarest(sets.join(sizes, "node"), "least"), "rarest")
+    pairs = _candidates(rare, rare, ["shingle"], "least").where("node < node_b")
+    met = stored(spark, pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"), "least", "least_b").distinct(), "pairs")
+    near = _overlaps(met, fragments).join(met, ["a", "b"]).where(_enough(F.col("overlap"), F.col("least"), F.col("least_b")))
+    near = stored(spark, near, "near-pairs").withColumn("linked", _enough(F.col("overlap"), F.col("n_a"), F.col("n_b")))
+    # a pair that isn't linked itself may stand for smaller sets that are
+    left, right = (members.select(F.col("stand_in").alias(x), F.col("node").alias(f"node_{x}"), F.col("n").alias(f"size_{x}"), F.col("most").alias(f"most_{x}")) for x in "ab")
+    open_pairs = near.where("not linked").select("a", "b", "overlap", "least_b")
+    one = open_pairs.join(left, "a").where(_enough(F.least("overlap", "most_a"), F.col("size_a"), F.col("least_b")))
+    both = one.join(right, "b").where(_enough(F.least("overlap", "most_a", "most_b"), F.col("size_a"), F.col("size_b")))
+    smaller = both.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return near.where("linked").select("a", "b").union(_links(spark, smaller, fragments))
 
 
 def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5) -> DataFrame:
@@ -198,13 +241,13 @@ def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5) ->
     fragments = table.where("fragment >= 0")
     links = _links(spark, _leader_pairs(table.where("fragment < 0")), fragments)
     groups = components(spark, links)
-    rare = _prefixes(spark, fragments, groups)
-    central = _links(spark, _central_pairs(rare), fragments)
+    shared = _shared(spark, fragments, groups)
+    central = _links(spark, _central_pairs(_rarest(shared, "n")), fragments)
     if not central.isEmpty():  # most of what is left joins the large groups here
         links = links.union(central)
         groups = components(spark, links)
-        rare = _named_groups(rare.drop("component"), groups)
-    more = _links(spark, _pairs_between_groups(rare), fragments)
+        shared = _named_groups(shared.drop("component"), groups)
+    more = _links_between_groups(spark, shared, fragments)
     if not more.isEmpty():
         groups = components(spark, links.union(more))
     # the smallest id of each set, then of each group of sets

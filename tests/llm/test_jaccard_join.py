@@ -52,6 +52,23 @@ def test_equals_brute_force(spark):
     assert similar_groups(spark, frame.limit(0)).count() == 0
 
 
+def test_near_misses_of_a_large_group(spark):
+    """Made-up texts: copies of one text with a few edits, cuts among them, and texts just below the threshold to it."""
+    pick = random.Random(9)
+    source = [f"s{i}" for i in range(120)]
+    rows = []
+    for i in range(230):
+        text, edits = list(source), pick.choice([1, 1, 2]) if i < 170 else pick.choice([4, 5, 6])
+        for _ in range(edits):
+            text[pick.randrange(len(text))] = f"e{pick.randrange(60)}"
+        if i % 7 == 0:
+            del text[: pick.choice([6, 12, 18])]
+        rows.append((i, " ".join(text)))
+    pick.shuffle(rows)
+    found = sorted(map(tuple, similar_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert found == brute(rows) and 20 < len({r[2] for r in found}) < 100
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).selectExpr("id as b", "id - 1 as a").union(spark.createDataFrame([(1001, 1000)], "b long, a long"))
     found = {r.node: r.component for r in components(spark, edges).collect()}
