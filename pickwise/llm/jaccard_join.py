@@ -9,9 +9,10 @@ per band value, which joins large groups without making all their pairs. The lea
 the fewest shingles of its own: among edited copies of a text, that is the text they come from, which
 is closer to each of them than they are to each other. An exact pass then finds
 every link that is left between different groups: it looks only at shingles that two groups share,
-the rarest first, and only at sets with enough of them. A set whose shared shingles all lie in one
-other set of its group has no more in common with an outsider than that one has. So the one stands
-for all such sets, and these are looked at only where they are small enough for a link.
+the rarest first, and only at sets with enough of them. One central set of each group stands for its
+other members: what a member has in common with an outsider lies in the central set too, but for the
+few shingles that this one lacks. So outsiders meet members only through such shingles, or where
+members are small enough for a link.
 """
 
 from __future__ import annotations
@@ -190,37 +191,59 @@ def _central_pairs(rare: DataFrame) -> DataFrame:
     return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
 
 
-def _with_stand_ins(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """Rows (node, n, component, most, stand_in) for the sets with shared shingles.
+def _stand_ins(spark: SparkSession, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who stands for each set, with the number of shared shingles that this one lacks; and those shingles.
 
-    The stand-in is the set of the group that shares most, if it holds all that this one shares, and
-    else the set itself.
+    It is the set of the group that shares most with other groups. Sets that differ more from it stand
+    for themselves.
     """
     centres = sets.groupBy("component").agg(F.max(F.struct("most", "node")).alias("x"), F.count("*").alias("size")).where("size > 1").select("component", F.col("x.node").alias("centre"))
-    members = stored(spark, sets.join(centres, "component").select("component", "centre", "node", F.explode("common").alias("shingle")), "members")
+    members = stored(spark, sets.join(centres, "component").select("component", "centre", "node", "n", "most", F.explode("common").alias("shingle")), "members")
     held = members.where("node = centre").select("component", "shingle")
-    apart = members.join(held, ["component", "shingle"], "left_anti").select("node").distinct().withColumn("apart", F.lit(True))
-    told = sets.drop("common", "weight").join(centres, "component", "left").join(apart, "node", "left")
-    stand_in = F.when(F.col("apart").isNull(), F.col("centre"))
-    return stored(spark, told.select("node", "n", "component", "most", F.coalesce(stand_in, "node").alias("stand_in")), "stand-ins")
+    lacking = stored(spark, members.join(held, ["component", "shingle"], "left_anti"), "lacking")
+    extra = lacking.groupBy("node").agg(F.count("*").alias("extra"))
+    told = sets.drop("common", "weight").join(centres, "component", "left").join(extra, "node", "left").withColumn("extra", F.coalesce("extra", F.lit(0)))
+    close = F.col("centre").isNotNull() & (10 * F.col("extra") <= F.col("n"))
+    told = told.withColumn("stand_in", F.when(close, F.col("centre")).otherwise(F.col("node"))).withColumn("extra", F.when(close, F.col("extra")).otherwise(0))
+    few = lacking.join(told.where("extra > 0").select("node"), "node").select("node", "n", "component", "most", "shingle")
+    return stored(spark, told.select("node", "n", "component", "most", "extra", "stand_in"), "stand-ins"), few
 
 
 def _links_between_groups(spark: SparkSession, sets: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Links between all groups that have any: of sets that stand for others, or of those they stand for."""
-    members = _with_stand_ins(spark, sets)
-    sizes = members.groupBy(F.col("stand_in").alias("node")).agg(F.min("n").alias("least"))
-    rare = stored(spark, _rarest(sets.join(sizes, "node"), "least"), "rarest")
-    pairs = _candidates(rare, rare, ["shingle"], "least").where("node < node_b")
-    met = stored(spark, pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"), "least", "least_b").distinct(), "pairs")
-    near = _overlaps(met, fragments).join(met, ["a", "b"]).where(_enough(F.col("overlap"), F.col("least"), F.col("least_b")))
+    """Links between all groups that have any.
+
+    least is the size of the smallest set that a set stands for, and slack the most shared shingles of
+    one of them that it lacks.
+    """
+    members, lacking = _stand_ins(spark, sets)
+    stands = members.groupBy(F.col("stand_in").alias("node")).agg(F.min("n").alias("least"), F.max("extra").alias("slack"))
+    leading = stored(spark, sets.drop("weight").join(stands, "node"), "leading")
+    rare = stored(spark, _rarest(leading, "least"), "rarest")
+    central = _candidates(rare, rare, ["shingle"], "least").where("node < node_b").select("node", "node_b").distinct()
+    # members meet others through the shingles that their stand-in lacks
+    lacking = lacking.withColumn("least", F.col("n")).withColumn("slack", F.lit(0).cast("long"))
+    all_shingles = leading.withColumn("shingle", F.explode("common")).select(lacking.columns).union(lacking)
+    other = all_shingles.select("shingle", F.col("node").alias("node_b"), F.col("component").alias("component_b"), F.col("least").alias("least_b"))
+    met = lacking.join(other, "shingle").where((F.col("component") != F.col("component_b")) & _enough(F.col("most"), F.col("n"), F.col("least_b")))
+    pairs = central.withColumn("apart", F.lit(0)).union(met.select("node", "node_b").distinct().withColumn("apart", F.lit(1))).toDF("a", "b", "apart")
+
+    own = lacking.select("node", "least", "slack").distinct().union(leading.select("node", "least", "slack"))
+    for x in "ab":
+        pairs = pairs.join(own.toDF(x, f"least_{x}", f"slack_{x}"), x)
+    pairs = stored(spark, pairs, "pairs")
+    most = F.col("overlap") + F.col("apart") * (F.col("slack_a") + F.col("slack_b"))
+    near = _overlaps(pairs.select("a", "b").distinct(), fragments).join(pairs, ["a", "b"]).where(_enough(most, F.col("least_a"), F.col("least_b")))
     near = stored(spark, near, "near-pairs").withColumn("linked", _enough(F.col("overlap"), F.col("n_a"), F.col("n_b")))
-    # a pair that isn't linked itself may stand for smaller sets that are
-    left, right = (members.select(F.col("stand_in").alias(x), F.col("node").alias(f"node_{x}"), F.col("n").alias(f"size_{x}"), F.col("most").alias(f"most_{x}")) for x in "ab")
-    open_pairs = near.where("not linked").select("a", "b", "overlap", "least_b")
-    one = open_pairs.join(left, "a").where(_enough(F.least("overlap", "most_a"), F.col("size_a"), F.col("least_b")))
-    both = one.join(right, "b").where(_enough(F.least("overlap", "most_a", "most_b"), F.col("size_a"), F.col("size_b")))
-    smaller = both.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    return near.where("linked").select("a", "b").union(_links(spark, smaller, fragments))
+
+    # a pair that isn't linked itself may stand for sets that are
+    itself = lacking.select(F.col("node").alias("stand_in"), "node", "n", "most", F.lit(0).cast("long").alias("extra")).distinct()
+    behind = members.select("stand_in", "node", "n", "most", "extra").union(itself)
+    left, right = (behind.toDF(x, f"node_{x}", f"size_{x}", f"most_{x}", f"extra_{x}") for x in "ab")
+    both = lambda *extra: F.col("overlap") + F.col("apart") * sum(map(F.col, extra))
+    one = near.where("not linked").join(left, "a").where(_enough(F.least(both("extra_a", "slack_b"), "most_a"), F.col("size_a"), F.col("least_b")))
+    found = one.join(right, "b").where(_enough(F.least(both("extra_a", "extra_b"), "most_a", "most_b"), F.col("size_a"), F.col("size_b")))
+    behind_pairs = found.where("a != node_a or b != node_b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return near.where("linked").select("a", "b").union(_links(spark, behind_pairs, fragments))
 
 
 def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5) -> DataFrame:
