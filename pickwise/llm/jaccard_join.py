@@ -109,17 +109,41 @@ def _enough(overlap: Column, n: Column, m: Column) -> Column:
     return 100 * overlap >= PERCENT * (n + m - overlap)
 
 
-def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the sizes of both sets and the sum of their overlaps in all fragments."""
-    a = fragments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("shingles").alias("left"))
-    b = fragments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("shingles").alias("right"))
-    parts = pairs.select("a", "b").join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("part"))
-    return parts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("part").alias("overlap"))
+def _partial_overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """What the pairs (a, b) have in common in these fragments, and how many shingles each has there at least."""
+    a = fragments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("left"))
+    b = fragments.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("right"))
+    parts = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", F.size(F.array_intersect("left", "right")).alias("part"), F.size("left").alias("seen_a"), F.size("right").alias("seen_b"))
+    return parts.groupBy("a", "b").agg(*(F.sum(c).alias(c) for c in ("part", "seen_a", "seen_b")))
+
+
+def _overlaps(spark: SparkSession, pairs: DataFrame, fragments: DataFrame, slack: Column | None = None) -> DataFrame:
+    """The pairs (a, b, n_a, n_b, least_a, least_b) with their overlap, less those that can't reach a link.
+
+    Half of the fragments show for most pairs that too little is left in the others. slack is added to
+    the overlap of sets that stand for others, of sizes from least_a and least_b on.
+    """
+    slack = F.lit(0) if slack is None else slack
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    half = FRAGMENTS // 2
+    first = pairs.join(_partial_overlaps(pairs.select("a", "b"), fragments.where(F.col("fragment") < half)), ["a", "b"], "left")
+    rest = F.least(F.col("n_a") - zero("seen_a"), F.col("n_b") - zero("seen_b"))
+    first = stored(spark, first.where(_enough(zero("part") + rest + slack, F.col("least_a"), F.col("least_b"))).withColumnRenamed("part", "first").drop("seen_a", "seen_b"), "half-overlaps")
+    second = first.join(_partial_overlaps(first.select("a", "b"), fragments.where(F.col("fragment") >= half)), ["a", "b"], "left")
+    return second.withColumn("overlap", zero("first") + zero("part")).drop("first", "part", "seen_a", "seen_b")
 
 
 def _links(spark: SparkSession, pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
-    return stored(spark, _overlaps(pairs, fragments).where(_enough(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b"), "links")
+    """The pairs (a, n_a, b, n_b) that are similar enough, as (a, b)."""
+    sized = pairs.withColumns({"least_a": F.col("n_a"), "least_b": F.col("n_b")})
+    return stored(spark, _overlaps(spark, sized, fragments).where(_enough(F.col("overlap"), F.col("n_a"), F.col("n_b"))).select("a", "b"), "links")
+
+
+def _ordered(node: str, n: str, other: str, m: str) -> list[Column]:
+    """Columns a, n_a, b, n_b with the smaller of two sets' numbers first."""
+    x, y = F.struct(F.col(node).alias("node"), F.col(n).alias("n")), F.struct(F.col(other).alias("node"), F.col(m).alias("n"))
+    one, two = F.least(x, y), F.greatest(x, y)
+    return [one["node"].alias("a"), one["n"].alias("n_a"), two["node"].alias("b"), two["n"].alias("n_b")]
 
 
 def _may_link(first: DataFrame) -> DataFrame:
@@ -133,13 +157,14 @@ def _may_link(first: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs of each set with the leader of each of its band values."""
-    values = bands.select("node", "own", F.posexplode("shingles").alias("band", "value")).withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int"))
-    least = F.min(F.struct("own", "node"))
-    leaders = values.groupBy("band", "value").agg(least["node"].alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
+    """Pairs of each set with the best of its band values' leaders; the exact pass finds what this leaves apart."""
+    values = bands.select("node", "n", "own", F.posexplode("shingles").alias("band", "value")).withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int"))
+    least = F.min(F.struct("own", "node", "n"))
+    leaders = values.groupBy("band", "value").agg(least["node"].alias("leader"), least["n"].alias("m"), least["own"].alias("leader_own"), F.count("*").alias("size")).where("size > 1").drop("size")
     leaders = leaders.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     met = values.join(leaders, ["band", "value", "part"]).where("leader != node")
-    return met.select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
+    best = met.groupBy("node", "n").agg(F.min(F.struct("leader_own", "leader", "m")).alias("x")).select("node", "n", "x.*")
+    return best.select(_ordered("leader", "m", "node", "n")).distinct()
 
 
 def _named_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -188,7 +213,7 @@ def _central_pairs(rare: DataFrame) -> DataFrame:
     centre = rare.groupBy("shingle").agg(F.max(F.struct("weight", "node", "n", "component", "most")).alias("x"))
     spread = centre.select("shingle", "x.*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     met = _candidates(rare.withColumn("part", F.pmod("node", F.lit(PARTS)).cast("int")), spread, ["shingle", "part"])
-    return met.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+    return met.select(_ordered("node", "n", "node_b", "n_b")).distinct()
 
 
 def _stand_ins(spark: SparkSession, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -227,12 +252,12 @@ def _links_between_groups(spark: SparkSession, sets: DataFrame, fragments: DataF
     met = lacking.join(other, "shingle").where((F.col("component") != F.col("component_b")) & _enough(F.col("most"), F.col("n"), F.col("least_b")))
     pairs = central.withColumn("apart", F.lit(0)).union(met.select("node", "node_b").distinct().withColumn("apart", F.lit(1))).toDF("a", "b", "apart")
 
-    own = lacking.select("node", "least", "slack").distinct().union(leading.select("node", "least", "slack"))
+    own = lacking.select("node", "n", "least", "slack").distinct().union(leading.select("node", "n", "least", "slack"))
     for x in "ab":
-        pairs = pairs.join(own.toDF(x, f"least_{x}", f"slack_{x}"), x)
-    pairs = stored(spark, pairs, "pairs")
-    most = F.col("overlap") + F.col("apart") * (F.col("slack_a") + F.col("slack_b"))
-    near = _overlaps(pairs.select("a", "b").distinct(), fragments).join(pairs, ["a", "b"]).where(_enough(most, F.col("least_a"), F.col("least_b")))
+        pairs = pairs.join(own.toDF(x, f"n_{x}", f"least_{x}", f"slack_{x}"), x)
+    pairs = stored(spark, pairs.groupBy("a", "b", *(f"{c}_{x}" for c in ("n", "least", "slack") for x in "ab")).agg(F.max("apart").alias("apart")), "pairs")
+    slack = F.col("apart") * (F.col("slack_a") + F.col("slack_b"))
+    near = _overlaps(spark, pairs, fragments, slack).where(_enough(F.col("overlap") + slack, F.col("least_a"), F.col("least_b")))
     near = stored(spark, near, "near-pairs").withColumn("linked", _enough(F.col("overlap"), F.col("n_a"), F.col("n_b")))
 
     # a pair that isn't linked itself may stand for sets that are
@@ -242,7 +267,7 @@ def _links_between_groups(spark: SparkSession, sets: DataFrame, fragments: DataF
     both = lambda *extra: F.col("overlap") + F.col("apart") * sum(map(F.col, extra))
     one = near.where("not linked").join(left, "a").where(_enough(F.least(both("extra_a", "slack_b"), "most_a"), F.col("size_a"), F.col("least_b")))
     found = one.join(right, "b").where(_enough(F.least(both("extra_a", "extra_b"), "most_a", "most_b"), F.col("size_a"), F.col("size_b")))
-    behind_pairs = found.where("a != node_a or b != node_b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    behind_pairs = found.where("a != node_a or b != node_b").select(F.col("node_a").alias("a"), F.col("size_a").alias("n_a"), F.col("node_b").alias("b"), F.col("size_b").alias("n_b")).distinct()
     return near.where("linked").select("a", "b").union(_links(spark, behind_pairs, fragments))
 
 
