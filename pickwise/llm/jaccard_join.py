@@ -1,7 +1,7 @@
 """Groups of documents by Jaccard similarity of word shingles, with vertical partitioning.
 
 The hash order of all shingles is cut into fragments. Overlaps are counted fragment by fragment
-and summed per pair. The first fragments alone show for most documents that too many shingles
+and summed per pair. The start of the order alone shows for most documents that too many shingles
 belong to nobody else; only the others take part with the rest of their fragments.
 
 Copies count as one set. Sets that agree in a band of minimum hashes are compared with one leader
@@ -31,9 +31,9 @@ from pickwise.llm.words import find_words, mix, portions, windows
 
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 80
-FRAGMENTS = 16
-#: Fragments counted for every document; the others are only for those that may have a partner.
-FIRST = 5
+FRAGMENTS = 8
+#: Share of the order counted for every document; the rest is only for those that may have a partner.
+FIRST = 0.3125
 BANDS, BAND_ROWS = 12, 3
 #: Rows of one band value are matched with their leader in this many parts.
 PARTS = 16
@@ -70,11 +70,11 @@ def _lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def _first_fragments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """doc_id, n_shingles, node (equal for equal sets) and the shingles of the first fragments, as 32 bits.
+    """doc_id, n_shingles, node (equal for equal sets) and the shingles at the start of the order, as 32 bits.
 
     Shortened hashes can only make a shingle look shared that is not, which costs time but no link.
     """
-    limit = np.uint64((FIRST << 64) // FRAGMENTS)
+    limit = np.uint64(int(FIRST * 2**64))
     for batch in portions(batches, 1):
         sets = shingle_sets(batch.column(1), size)
         heads = [(x[: np.searchsorted(x, limit)] >> np.uint64(20)).astype(np.uint32).view(np.int32) for x in sets]
@@ -147,7 +147,7 @@ def _ordered(node: str, n: str, other: str, m: str) -> list[Column]:
 
 
 def _may_link(first: DataFrame) -> DataFrame:
-    """Sets with few enough shingles of their own in the first fragments, how many, and a document of each."""
+    """Sets with few enough shingles of their own at the start of the order, how many, and a document of each."""
     tokens = first.select("node", F.explode("head").alias("shingle"))
     alone = tokens.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
     own = alone.groupBy("node").agg(F.count("*").alias("own"))
