@@ -9,7 +9,7 @@ threshold are inserted into or deleted from their filter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -71,7 +71,7 @@ class CuckooFilter:
                 print_, self.buckets[at, slot] = int(self.buckets[at, slot]), print_
                 at ^= int(self._jump(np.uint64(print_))) & mask
             else:
-                raise ValueError("the filter is full; build the index again with more shards")
+                raise ValueError("the filter is full")
 
     def delete(self, keys: np.ndarray) -> None:
         for print_, *places in zip(*(x.tolist() for x in self._places(keys)), strict=True):
@@ -115,15 +115,19 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.hash("key"), F.lit(shards)).alias("shard")
 
 
-def _update(key: tuple, filters: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    if len(filters):
-        bits = np.frombuffer(filters["bits"][0], np.uint16).reshape(-1, SLOTS).copy()
-        held = CuckooFilter(bits)
-    else:
-        held = CuckooFilter.sized(2 * len(changes))
-    held.delete(changes["key"][~changes["added"]].to_numpy())
-    held.insert(changes["key"][changes["added"]].to_numpy())
-    return pd.DataFrame({"shard": [key[0]], "bits": [held.buckets.tobytes()]})
+def _update(keys_per_shard: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Function that brings a shard's filter in line with changes. A new one has room for twice the usual keys."""
+
+    def update(key: tuple, filters: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+        if len(filters):
+            held = CuckooFilter(np.frombuffer(filters["bits"][0], np.uint16).reshape(-1, SLOTS).copy())
+        else:
+            held = CuckooFilter.sized(2 * keys_per_shard)
+        held.delete(changes["key"][~changes["added"]].to_numpy())
+        held.insert(changes["key"][changes["added"]].to_numpy())
+        return pd.DataFrame({"shard": [key[0]], "bits": [held.buckets.tobytes()]})
+
+    return update
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,19 +148,23 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LineIndex:
-    """References of all indexed documents, exact counts of shared keys, and their filters."""
+    """References of all indexed documents, exact counts of shared keys, and their filters.
+
+    When the shared keys outgrow the shards, more shards get new filters, made from the exact counts.
+    """
 
     references: DataFrame
     shared: DataFrame
     filters: DataFrame
     min_docs: int
     shards: int
+    keys_per_shard: int
 
     @classmethod
     def build(cls, spark: SparkSession, documents: DataFrame, min_docs: int = 3, keys_per_shard: int = 50_000) -> LineIndex:
         empty = spark.createDataFrame([], "shard int, bits binary")
-        index = cls(references(documents), spark.createDataFrame([], "key long, n_docs long, top_doc long"), empty, min_docs, 1)
-        return index._counted(spark, keys_per_shard)
+        index = cls(references(documents), spark.createDataFrame([], "key long, n_docs long, top_doc long"), empty, min_docs, 0, keys_per_shard)
+        return index._counted(spark)
 
     def add(self, spark: SparkSession, documents: DataFrame) -> LineIndex:
         """The index with more documents; a document that it already has must be removed first."""
@@ -167,9 +175,9 @@ class LineIndex:
         return self._with(self.references.join(doc_ids.select("doc_id"), "doc_id", "left_anti"))._counted(spark)
 
     def _with(self, rows: DataFrame) -> LineIndex:
-        return LineIndex(rows, self.shared, self.filters, self.min_docs, self.shards)
+        return LineIndex(rows, self.shared, self.filters, self.min_docs, self.shards, self.keys_per_shard)
 
-    def _counted(self, spark: SparkSession, keys_per_shard: int = 0) -> LineIndex:
+    def _counted(self, spark: SparkSession) -> LineIndex:
         """Store references and counts, and bring the filters in line with the counts."""
         path = scratch_path(spark, "line-index")
         self.references.write.parquet(f"{path}/references")
@@ -177,15 +185,17 @@ class LineIndex:
         counts = rows.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("top_doc"))
         counts.where(F.col("n_docs") >= self.min_docs).write.parquet(f"{path}/shared")
         shared = spark.read.parquet(f"{path}/shared")
-        shards = -(-max(1, shared.count()) // keys_per_shard) if keys_per_shard else self.shards
+        keys, shards, filters = max(1, shared.count()), self.shards, self.filters
         before, now = self.shared.select("key"), shared.select("key")
+        if 2 * keys > 3 * shards * self.keys_per_shard:
+            shards, filters, before = -(-keys // self.keys_per_shard), filters.limit(0), before.limit(0)
         changes = now.join(before, "key", "left_anti").withColumn("added", F.lit(True)).union(
             before.join(now, "key", "left_anti").withColumn("added", F.lit(False))
         )
         changes = changes.select(_shard(shards), "key", "added")
-        filters = self.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update, "shard int, bits binary")
+        filters = filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update(self.keys_per_shard), "shard int, bits binary")
         filters.write.parquet(f"{path}/filters")
-        return LineIndex(rows, shared, spark.read.parquet(f"{path}/filters"), self.min_docs, shards)
+        return LineIndex(rows, shared, spark.read.parquet(f"{path}/filters"), self.min_docs, shards, self.keys_per_shard)
 
     def dropped(self) -> DataFrame:
         """Rows (doc_id, keys): the line keys that each document loses, as a later document keeps them."""
@@ -228,7 +238,7 @@ def without_lines(min_chars: int = 20):
 
 
 def dedup_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents with text replaced by a struct column `lines` of kept text and line counts.
+    """The documents with text replaced by a struct column `_lines` of kept text and line counts.
 
     A line whose key (white space stripped at both ends, A-Z in lower case) has 20 code points or
     more and is in three documents or more stays only in the one with the largest id. A null or
@@ -236,10 +246,10 @@ def dedup_lines(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     dropped = LineIndex.build(spark, documents).dropped().toDF("_dropped_id", "_dropped_keys")
     joined = documents.join(dropped, documents["doc_id"] == F.col("_dropped_id"), "left")
-    return joined.withColumn("lines", without_lines()("text", "_dropped_keys")).drop("_dropped_id", "_dropped_keys", "text")
+    return joined.withColumn("_lines", without_lines()("text", "_dropped_keys")).drop("_dropped_id", "_dropped_keys", "text")
 
 
 def line_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document before dropping, lines dropped, and a digest of the text that stays."""
     kept = dedup_lines(spark, read(spark, folder, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.col("lines.text").cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "_lines.n_lines", "_lines.n_dropped", F.sha2(F.col("_lines.text").cast("binary"), 256).alias("kept_sha256"))

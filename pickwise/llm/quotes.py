@@ -1,17 +1,20 @@
 """Chat formatting of mail-like threads: replies are linked by what they quote, and lose the quotes.
 
 Lines that begin with one or more ">" are quotes, one level for each. Lines of one level up to a
-blank line or another level are a passage. A quoted passage belongs to the first message of the
-conversation that wrote it itself; a message answers the latest message that it quotes at level one.
+blank line or another level are a passage. A quoted passage belongs to the latest earlier message of
+the conversation that wrote it itself. A message answers the latest message that it quotes at level
+one, or at the next level if nobody is known to have written those passages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import stored
 
+#: Turns of a conversation in which a quote's writer is sought at a time.
+BLOCK = 1000
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
@@ -42,11 +45,20 @@ def passages(messages: DataFrame) -> DataFrame:
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """Rows (conv_id, turn, reply_to), once per message that quotes an earlier one."""
-    found = passages(messages)
-    written = found.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
-    quoted = found.where("level = 1").select("conv_id", "turn", "passage")
-    return quoted.join(written, ["conv_id", "passage"]).where("origin < turn").groupBy("conv_id", "turn").agg(F.max("origin").alias("reply_to"))
+    """Rows (conv_id, turn, reply_to), once per message that quotes an earlier one.
+
+    Each quote looks for its writer within a block of turns and takes the last one before the block if
+    there is none, so that a passage which a long conversation repeats is not sought in one task.
+    """
+    found = passages(messages).distinct().withColumn("block", F.floor(F.col("turn") / BLOCK))
+    writer, key = F.when(F.col("level") == 0, F.col("turn")), ["conv_id", "passage"]
+    blocks = found.groupBy(*key, "block").agg(F.max(writer).alias("last"))
+    earlier = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(*key, "block", F.max("last").over(earlier).alias("before"))
+    within = Window.partitionBy(*key, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = found.withColumn("origin", F.max(writer).over(within)).where("level > 0").join(before, [*key, "block"])
+    known = quoted.select("conv_id", "turn", "level", F.coalesce("origin", "before").alias("origin")).where("origin is not null")
+    return known.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "origin"))["origin"].alias("reply_to"))
 
 
 def threads(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -66,7 +78,8 @@ def format_threads(spark: SparkSession, messages: DataFrame) -> DataFrame:
 
     Ordered by conv_id, thread and turn, every reply follows what it answers. text has no quoted
     lines and no blank space at its ends; formatted is the message in chat markup. A message that
-    quotes nothing known starts a thread. Null texts are empty, and null roles are "user".
+    quotes nothing known starts a thread. Null texts are empty, and null roles are "user". A row that
+    is repeated under its turn stays repeated.
     """
     known = threads(spark, reply_links(messages)).toDF("_conv", "_turn", "reply_to", "thread")
     own = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: ~x.rlike(MARKS))

@@ -2,6 +2,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from pickwise.llm.line_dedup import CuckooFilter, LineIndex, dedup_lines
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -33,13 +35,13 @@ def rows():
 
 
 def result(frame):
-    return sorted(((r.doc_id, r.lines.text, r.lines.n_lines, r.lines.n_dropped) for r in frame.collect()), key=str)
+    return sorted(((r.doc_id, r["_lines"].text, r["_lines"].n_lines, r["_lines"].n_dropped) for r in frame.collect()), key=str)
 
 
 def test_equals_brute_force(spark):
     made = rows()
     frame = spark.createDataFrame(made, "doc_id long, text string")
-    assert result(dedup_lines(spark, frame.selectExpr("*", "'x' as keys", "1 as part"))) == brute(made)
+    assert result(dedup_lines(spark, frame.selectExpr("*", "'x' as keys", "1 as part", "2 as lines"))) == brute(made)
     assert dedup_lines(spark, frame.limit(0)).count() == 0
 
 
@@ -61,3 +63,14 @@ def test_cuckoo_filter():
     assert held.contains(keys[:10_000]).all() and held.contains(keys[10_000:]).mean() < 0.002
     held.delete(keys[:5_000])
     assert held.contains(keys[5_000:10_000]).all() and held.contains(keys[:5_000]).mean() < 0.002
+
+
+def test_index_grows_tenfold(spark):
+    # made-up lines, each in three documents
+    part = lambda a, b: spark.range(a, b).selectExpr("explode(sequence(0, 2)) as copy", "id").groupBy(F.expr("copy * 10000 + id div 50").alias("doc_id")).agg(
+        F.concat_ws("\n", F.collect_list(F.concat(F.lit("a line that documents share "), "id"))).alias("text"))
+    index = LineIndex.build(spark, part(0, 500), keys_per_shard=400)
+    for at in range(500, 5000, 1500):
+        index = index.add(spark, part(at, at + 1500))
+        lost = index.dropped().select(F.sum(F.size("keys"))).first()[0]
+        assert lost == 2 * (at + 1500) and index.shards * 600 >= at + 1500

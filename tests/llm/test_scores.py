@@ -2,9 +2,11 @@
 
 import math
 import os
+import time
 from collections import Counter
 
 import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,23 @@ def test_quotes_link_replies(spark):
     found = {(r.conv_id, r.turn): (r.thread, r.reply_to, r.text) for r in format_threads(spark, spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
     assert found[1, 2] == (0, 0, "An answer") and found[1, 3] == (0, 2, "Thanks") and found[1, 1] == (1, None, "Another topic")
     assert found[2, 0] == (0, None, "") and len(found) == 6
+
+
+def test_quotes_take_the_latest_writer_and_deeper_levels(spark):
+    # made-up turns; the last two lie in other blocks of turns than what they quote
+    rows = [(1, 0, "Thanks"), (1, 1, "Why?"), (1, 2, "> Why?\nSo"), (1, 3, "Thanks"), (1, 4, "> Thanks\nWelcome"), (1, 5, "> Unknown\n\n>> So\nHm"),
+            (1, 5000, "> thanks\nLate"), (1, 9000, "> Late\n>> Thanks\nLater")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, text string").withColumn("role", F.lit("user"))
+    found = {r.turn: r.reply_to for r in format_threads(spark, messages.union(messages.where("turn = 4"))).collect()}
+    assert found == {0: None, 1: None, 2: 1, 3: None, 4: 3, 5: 2, 5000: 3, 9000: 5000}
+    assert format_threads(spark, messages.limit(0)).collect() == []
+
+
+def test_long_known_word_among_letters_set_apart():
+    rare = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(3000))  # made-up word
+    known = {"you": -2.0, "are": -2.0, rare: -5.0}
+    decoder = toxicity.Decoder(np.full((27, 27, 27), -1.4), known)
+    began = time.monotonic()
+    assert decoder.split("youare" * 250) == ["you", "are"] * 250
+    assert decoder.split("you" + rare) == ["you", rare]
+    assert time.monotonic() - began < 10
