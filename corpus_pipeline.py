@@ -30,7 +30,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that a later document keeps; n_chars follows the text."""
     kept = line_dedup.dedup_lines(spark, docs)
-    columns = {"text": F.col("lines.text"), "n_chars": F.char_length("lines.text").cast("long")}
+    columns = {"text": F.col("_lines.text"), "n_chars": F.char_length("_lines.text").cast("long")}
     return kept.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns))
 
 
