@@ -1,12 +1,12 @@
 """Log probability of texts under a hashed maximum-entropy language model.
 
-The softmax is factored by word class: first the class of the next word, from weights of hashed
-features of the words before it (the last word, a skip over it to the one before, and the last
-word with the class before it), then the word within its class, from its count and a weight for
-each pair of a word and the one before it. Tasks update the weights of classes by gradient steps on
-their own texts; after each round the weights are averaged. Those of word pairs follow from counts
-and stay a distributed table with a row for each pair of the corpus. Texts are scored in numpy
-batches. Frequent words carry their counts along; other words and all pairs are joined.
+The softmax is factored by classes of words, which a word's hash gives as four digits from 0 to 15. Each
+digit is predicted in turn, from the digits before it and hashed features of the words before: the last
+word, the one before it with the last one skipped, and both together. The words that share all
+four digits are few, and their counts tell them apart. Without any feature the model is that of word
+counts. Tasks update the weights by gradient steps on their own texts; after each round the weights
+are averaged. Texts are scored in numpy batches. Frequent words carry their counts along; others are
+joined.
 """
 
 from __future__ import annotations
@@ -16,48 +16,47 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import stored
 from pickwise.llm.tables import fold, read
-from pickwise.llm.words import LOWER, find_words, mix, portions
+from pickwise.llm.words import find_words, mix, portions
 
 END = np.uint64(1)
-#: Words are classed by their last byte: a letter, a digit, a common sign, another sign, or part of another letter.
-LAST = np.full(256, 36, np.int64)
-LAST[97:123] = np.arange(26)
-LAST[48:58] = 26
-LAST[[ord(c) for c in ".,!|&%$#*"]] = np.arange(27, 36)
-LAST[128:] = 37 + np.arange(128) % 12
-END_CLASS = 49
-CLASSES = 50
-BUCKETS = 1 << 14
+#: Digits of a word's class and how many values each has.
+DIGITS, BASE = 4, 16
+CLASSES = BASE**DIGITS
+#: Rows of weights: one for so many learned tokens, within these limits.
+TOKENS_PER_ROW, LEAST_ROWS, MOST_ROWS = 4, 1 << 14, 1 << 17
 #: A word as frequent as this share of all tokens is looked up in each task; there are at most 1 / HEAD of them.
 HEAD = 2e-6
-#: Within a class, what follows a word is learned as if its class's words had followed it so often before, by their counts.
-PRIOR = 50.0
-STEP = 16_384
+STEP = 4096
+#: Sum of squared slopes that a weight starts with: features seen a few times hardly move it.
+CAUTION = 2.0
 BLOCKS = 16
 
 
 @dataclass
 class Tokens:
-    """All words of some texts with an end token after each text: hash, class, hashed features, text, and the word before."""
+    """All words of some texts with an end token after each text: hash, class, hashes of what is before, and text."""
 
     word: np.ndarray
     kind: np.ndarray
-    features: np.ndarray
+    before: np.ndarray
     text: np.ndarray
-    last: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each token with the one before it."""
-        return mix(mix(self.last) + self.word)
-
-    def follows(self) -> np.ndarray:
-        """Hash of each token's class with the token before it."""
-        return mix(mix(self.last ^ np.uint64(0x5555555555555555)) + self.kind.astype(np.uint64))
+    def digits(self, at: int, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For STEP tokens from at on and each of their digits: its place in the tree of classes, itself, and its features' rows."""
+        kind, before = self.kind[at : at + STEP], self.before[at : at + STEP]
+        places, digits, features = [], [], []
+        for k in range(DIGITS):
+            place = (BASE**k - 1) // (BASE - 1) + kind // BASE ** (DIGITS - k)
+            places.append(place)
+            digits.append(kind // BASE ** (DIGITS - 1 - k) % BASE)
+            features.append((mix(before + mix(place.astype(np.uint64))[:, None]) & np.uint64(rows - 1)).astype(np.int64))
+        return np.concatenate(places), np.concatenate(digits), np.concatenate(features)
 
 
 def tokens(texts: pa.Array) -> Tokens:
@@ -65,18 +64,22 @@ def tokens(texts: pa.Array) -> Tokens:
     n = len(words.ends)
     place = np.arange(len(words.start)) + words.text
     word = np.full(len(place) + n, END)
-    kind = np.full(len(word), END_CLASS)
     word[place] = words.hashes()
-    kind[place] = LAST[LOWER[words.data[words.stop - 1]]]
     text = np.repeat(np.arange(n), words.counts + 1)
     begin = np.flatnonzero(np.diff(text, prepend=-1))
-    last, skip, before = np.roll(word, 1), np.roll(word, 2), np.roll(kind, 2)
+    last, skip = np.roll(word, 1), np.roll(word, 2)
     last[begin] = END
     for at in (begin, begin[begin + 1 < len(word)] + 1):
-        skip[at], before[at] = END, END_CLASS
-    hashed = [last, mix(skip + np.uint64(1)), mix(last + before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]
-    features = np.stack([(mix(h) & np.uint64(BUCKETS - 1)).astype(np.int64) for h in hashed], axis=1) if len(word) else np.empty((0, 3), np.int64)
-    return Tokens(word, kind, features, text, last)
+        skip[at] = END
+    before = np.stack([mix(last), mix(skip + np.uint64(1)), mix(mix(last) + skip)], axis=1)
+    kind = (mix(word ^ np.uint64(0x5555555555555555)) % np.uint64(CLASSES)).astype(np.int64)
+    return Tokens(word, kind, before, text)
+
+
+def class_biases(sizes: np.ndarray) -> np.ndarray:
+    """Log share of every digit after the digits before it, from the sizes of the classes."""
+    levels = [sizes.reshape(BASE**k, BASE, -1).sum(axis=2) for k in range(DIGITS)]
+    return np.concatenate([np.log(x / x.sum(axis=1, keepdims=True)) for x in levels]).astype(np.float32)
 
 
 def _log_softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -89,8 +92,9 @@ def class_log_probability(weights: np.ndarray, bias: np.ndarray, found: Tokens)
     """Natural log of the probability of every token's class."""
     out = np.empty(len(found.kind))
     for i in range(0, len(out), STEP):
-        part = slice(i, i + STEP)
-        out[part] = _log_softmax(weights, bias, found.features[part])[np.arange(len(found.kind[part])), found.kind[part]]
+        place, digit, features = found.digits(i, len(weights))
+        chosen = _log_softmax(weights, bias[place], features)[np.arange(len(digit)), digit]
+        out[i : i + STEP] = chosen.reshape(DIGITS, -1).sum(axis=0)
     return out
 
 
@@ -98,17 +102,17 @@ def _descend(weights: np.ndarray, bias: np.ndarray, rate: float):
     """Gradient steps over a task's texts; returns the new weights times their number of uses, in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, uses = weights.copy(), np.full(weights.shape, 1e-2, np.float32), np.zeros(BUCKETS, np.float32)
+        own, squares, uses = weights.copy(), np.full(weights.shape, CAUTION, np.float32), np.zeros(len(weights), np.float32)
         for batch in portions(batches):
             found = tokens(batch.column(0))
             for i in range(0, len(found.kind), STEP):
-                features, kind = found.features[i : i + STEP], found.kind[i : i + STEP]
-                error = -np.exp(_log_softmax(own, bias, features))
-                error[np.arange(len(kind)), kind] += 1
+                place, digit, features = found.digits(i, len(weights))
+                error = -np.exp(_log_softmax(own, bias[place], features))
+                error[np.arange(len(digit)), digit] += 1
                 flat = features.T.ravel()
-                order = np.argsort(flat, kind="stable")
+                order = np.argsort(flat)
                 touched, first, times = np.unique(flat[order], return_index=True, return_counts=True)
-                slope = np.add.reduceat(error[order % len(kind)], first, axis=0)
+                slope = np.add.reduceat(error[order % len(digit)], first, axis=0)
                 squares[touched] += slope**2
                 own[touched] += rate * slope / np.sqrt(squares[touched])
                 uses[touched] += times
@@ -120,7 +124,8 @@ def _descend(weights: np.ndarray, bias: np.ndarray, rate: float):
 
 
 def _block(k: int, weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-    part = int.from_bytes(np.random.default_rng().bytes(1))
+    """A block of sums; part deals the blocks of many tasks to several, alike if a task is repeated."""
+    part = TaskContext.get().partitionId() % 64
     return pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "part": pa.array([part], pa.int32()), "sums": [np.c_[weights, uses].astype(np.float32).tobytes()]})
 
 
@@ -128,22 +133,22 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, x in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
-            value = np.frombuffer(x.as_py(), np.float32).reshape(-1, CLASSES + 1)
+            value = np.frombuffer(x.as_py(), np.float32).reshape(-1, BASE + 1)
             sums[k] = sums[k] + value if k in sums else value
     for k, x in sums.items():
         yield _block(k, x[:, :-1], x[:, -1])
 
 
-def train(texts: DataFrame, bias: np.ndarray, rounds: int = 2, rate: float = 0.15) -> np.ndarray:
-    """Weights of features by class. Each round takes its share of the texts, so every text is used once."""
-    weights = np.zeros((BUCKETS, CLASSES), np.float32)
+def train(texts: DataFrame, bias: np.ndarray, rows: int, rounds: int = 2, rate: float = 0.15) -> np.ndarray:
+    """Weights of features by digit. Each round takes its share of the texts, so every text is used once."""
+    weights = np.zeros((rows, BASE), np.float32)
     schema = "block int, part int, sums binary"
     for k in range(rounds):
-        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k) if rounds > 1 else texts
         blocks = own.mapInArrow(_descend(weights, bias, rate), schema)
         blocks = blocks.repartition("block", "part").mapInArrow(_add_blocks, schema).repartition("block").mapInArrow(_add_blocks, schema)
         for row in blocks.collect():
-            sums = np.frombuffer(row["sums"], np.float32).reshape(-1, CLASSES + 1)
+            sums = np.frombuffer(row["sums"], np.float32).reshape(-1, BASE + 1)
             at = slice(row["block"] * len(sums), (row["block"] + 1) * len(sums))
             weights[at] = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), weights[at])
     return weights
@@ -156,30 +161,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(found.kind[first].astype(np.int32)), pa.array(n)], ["word", "kind", "n"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, size=16 << 20):
-        found = tokens(batch.column(0))
-        pair, first, n = np.unique(found.pairs(), return_index=True, return_counts=True)
-        columns = [pair.view(np.int64), found.follows()[first].view(np.int64), found.word[first].view(np.int64), found.kind[first].astype(np.int32), n]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["pair", "follows", "word", "kind", "n"])
-
-
-def pair_weights(spark: SparkSession, texts: DataFrame, counts: DataFrame, class_size: np.ndarray) -> DataFrame:
-    """Rows (pair, weight): log10 of what a word before adds to a word's share of its class, and of what it adds to the class's sum.
-
-    With the share q of a word in its class, n times the pair and m times the class after the word
-    before, the softmax over the class gives (PRIOR q + n) / (PRIOR + m): the weight of the pair is
-    log(1 + n / (PRIOR q)), and the sum over all words of the class is 1 + m / PRIOR.
-    """
-    pairs = texts.mapInArrow(_count_pairs, "pair long, follows long, word long, kind int, n long")
-    pairs = stored(spark, pairs.groupBy("pair", "follows", "word", "kind").agg(F.sum("n").alias("n")), "pair-counts")
-    size = F.element_at(F.array(*(F.lit(float(x)) for x in class_size)), F.col("kind") + 1)
-    words = counts.select("word", F.col("n").alias("n_word"))
-    gains = pairs.join(words, "word").select("pair", F.log10(1 + F.col("n") * size / (PRIOR * (F.col("n_word") + 1))).alias("weight"))
-    sums = pairs.groupBy(F.col("follows").alias("pair")).agg((-F.log10(1 + F.sum("n") / PRIOR)).alias("weight"))
-    return gains.union(sums)
-
-
 def _lists(text: np.ndarray, key: np.ndarray, n: int) -> list[pa.Array]:
     """For each of n texts, its different keys and how often it has each."""
     order = np.lexsort((key, text))
@@ -191,7 +172,7 @@ def _lists(text: np.ndarray, key: np.ndarray, n: int) -> list[pa.Array]:
 
 
 def _score(weights: np.ndarray, bias: np.ndarray, class_size: np.ndarray, head: np.ndarray, head_counts: np.ndarray):
-    """Each text's sums over its tokens, and its words that are not in the head and its pairs, with how often it has them."""
+    """Each text's sums over its tokens, and its words that are not in the head, with how often it has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
@@ -202,9 +183,9 @@ def _score(weights: np.ndarray, bias: np.ndarray, class_size: np.ndarray, head:
             known = head[at] == found.word if len(head) else np.zeros(len(at), bool)
             log_count = np.zeros(len(at))
             log_count[known] = np.log10(head_counts[at[known]] + 1)
-            lists = _lists(found.text[~known], found.word[~known], n) + _lists(np.r_[found.text, found.text], np.r_[found.pairs(), found.follows()], n)
+            lists = _lists(found.text[~known], found.word[~known], n)
             sums = [pa.array(x) for x in (np.bincount(found.text, minlength=n), np.bincount(found.text[known], minlength=n), np.bincount(found.text, log_count, n), np.bincount(found.text, model, n))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, *lists], ["doc_id", "n_tokens", "n_known", "counts", "model", "words", "times", "pairs", "pair_times"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, *lists], ["doc_id", "n_tokens", "n_known", "counts", "model", "words", "times"])
 
     return run
 
@@ -220,38 +201,36 @@ def score_texts(spark: SparkSession, documents: DataFrame, held_out) -> DataFram
     counts = stored(spark, learned.mapInArrow(_count, "word long, kind int, n long").groupBy("word", "kind").agg(F.sum("n").alias("n")), "word-counts")
     sizes = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     total, different = sum(r["n"] for r in sizes), sum(r["words"] for r in sizes)
-    class_size, share = np.ones(CLASSES), np.ones(CLASSES)
+    class_size = np.ones(CLASSES)  # a word that was never learned counts as one more of its class
     for r in sizes:
-        class_size[r["kind"]] = r["n"] + r["words"] + 1
-        share[r["kind"]] += r["n"]
-    bias = np.log(share / share.sum()).astype(np.float32)
+        class_size[r["kind"]] += r["n"] + r["words"]
+    bias = class_biases(class_size)
     frequent = counts.where(F.col("n") >= max(1.0, HEAD * total)).select("word", "n").toPandas()
     head, place = np.unique(frequent["word"].to_numpy(np.int64).view(np.uint64), return_index=True)
     head_counts = frequent["n"].to_numpy()[place]
-    weights = train(learned, bias)
+    size = 1 << int(np.log2(max(1, total / TOKENS_PER_ROW)))
+    weights = train(learned, bias, min(MOST_ROWS, max(LEAST_ROWS, size)))
 
     rows = documents.select("doc_id", held_out.alias("held_out"), "text").withColumn("id", F.struct("doc_id", "held_out")).select("id", "text")
     kind = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(
         _score(weights, bias, class_size, head, head_counts),
-        f"id {kind}, n_tokens long, n_known long, counts double, model double, words array<bigint>, times array<int>, pairs array<bigint>, pair_times array<int>",
+        f"id {kind}, n_tokens long, n_known long, counts double, model double, words array<bigint>, times array<int>",
     )
     sums = stored(spark, scored.withColumn("row", F.monotonically_increasing_id()), "text-sums")
     rare = sums.select("row", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row", "x.words", "x.times")
     of_rare = rare.join(counts.select("word", "n"), F.col("words") == F.col("word")).groupBy("row").agg(
         F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counts")
     )
-    own = sums.select("row", F.explode(F.arrays_zip("pairs", "pair_times")).alias("x")).select("row", "x.pairs", "x.pair_times")
-    of_pairs = own.join(pair_weights(spark, learned, counts, class_size), F.col("pairs") == F.col("pair")).groupBy("row").agg(F.sum(F.col("pair_times") * F.col("weight")).alias("within"))
     log_counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-    return sums.drop("words", "times", "pairs", "pair_times").join(of_rare, "row", "left").join(of_pairs, "row", "left").select(
+    return sums.drop("words", "times").join(of_rare, "row", "left").select(
         "id.doc_id",
         "id.held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
-        (log_counts + F.col("model") + F.coalesce("within", F.lit(0.0))).alias("score"),
+        (log_counts + F.col("model")).alias("score"),
     )
 
 
