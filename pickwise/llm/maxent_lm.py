@@ -36,6 +36,8 @@ STEP = 4096
 #: Sum of squared slopes that a weight starts with: features seen a few times hardly move it.
 CAUTION = 2.0
 BLOCKS = 16
+#: Tokens that a task learns from, at least: it returns all weights, which should be worth it.
+TASK_TOKENS = 500_000
 
 
 @dataclass
@@ -125,7 +127,7 @@ def _descend(weights: np.ndarray, bias: np.ndarray, rate: float):
 
 def _block(k: int, weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
     """A block of sums; part deals the blocks of many tasks to several, alike if a task is repeated."""
-    part = TaskContext.get().partitionId() % 64
+    part = TaskContext.get().partitionId() % 16
     return pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "part": pa.array([part], pa.int32()), "sums": [np.c_[weights, uses].astype(np.float32).tobytes()]})
 
 
@@ -209,7 +211,7 @@ def score_texts(spark: SparkSession, documents: DataFrame, held_out) -> DataFram
     head, place = np.unique(frequent["word"].to_numpy(np.int64).view(np.uint64), return_index=True)
     head_counts = frequent["n"].to_numpy()[place]
     size = 1 << int(np.log2(max(1, total / TOKENS_PER_ROW)))
-    weights = train(learned, bias, min(MOST_ROWS, max(LEAST_ROWS, size)))
+    weights = train(learned.coalesce(-(-max(1, total) // TASK_TOKENS)), bias, min(MOST_ROWS, max(LEAST_ROWS, size)))
 
     rows = documents.select("doc_id", held_out.alias("held_out"), "text").withColumn("id", F.struct("doc_id", "held_out")).select("id", "text")
     kind = rows.schema["id"].dataType.simpleString()
