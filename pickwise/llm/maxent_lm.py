@@ -11,6 +11,7 @@ joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,11 +34,11 @@ TOKENS_PER_ROW, LEAST_ROWS, MOST_ROWS = 4, 1 << 14, 1 << 17
 #: A word as frequent as this share of all tokens is looked up in each task; there are at most 1 / HEAD of them.
 HEAD = 2e-6
 STEP = 4096
-#: Sum of squared slopes that a weight starts with: features seen a few times hardly move it.
-CAUTION = 2.0
+#: Mean squared slope that a feature starts with: one seen a few times hardly moves its weights.
+CAUTION = 4.0
 BLOCKS = 16
 #: Tokens that a task learns from, at least: it returns all weights, which should be worth it.
-TASK_TOKENS = 500_000
+TASK_TOKENS = 1_000_000
 
 
 @dataclass
@@ -84,10 +85,13 @@ def class_biases(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.log(x / x.sum(axis=1, keepdims=True)) for x in levels]).astype(np.float32)
 
 
-def _log_softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    x = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]] + bias
+def _exponents(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Log of what each digit's values weigh against each other; the largest is 0."""
+    x = bias
+    for column in features.T:
+        x += weights[column]
     x -= x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return x
 
 
 def class_log_probability(weights: np.ndarray, bias: np.ndarray, found: Tokens) -> np.ndarray:
@@ -95,39 +99,54 @@ def class_log_probability(weights: np.ndarray, bias: np.ndarray, found: Tokens)
     out = np.empty(len(found.kind))
     for i in range(0, len(out), STEP):
         place, digit, features = found.digits(i, len(weights))
-        chosen = _log_softmax(weights, bias[place], features)[np.arange(len(digit)), digit]
-        out[i : i + STEP] = chosen.reshape(DIGITS, -1).sum(axis=0)
+        x = _exponents(weights, bias[place], features)
+        chosen = x[np.arange(len(digit)), digit]
+        out[i : i + STEP] = (chosen - np.log(np.exp(x, out=x).sum(axis=1))).reshape(DIGITS, -1).sum(axis=0)
     return out
 
 
-def _descend(weights: np.ndarray, bias: np.ndarray, rate: float):
+def _slopes(error: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of weights that were used, how often, and the sum of the errors of their uses."""
+    flat = features.T.ravel()
+    order = np.argsort(flat)
+    flat, digit = flat[order], order % len(error)
+    first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    times = np.diff(np.r_[first, len(flat)])
+    slope = error[digit[first]]
+    again = times > 1  # most rows are used once, and need no sum
+    if again.any():
+        slope[again] = np.add.reduceat(error[digit[np.repeat(again, times)]], np.r_[0, np.cumsum(times[again])[:-1]], axis=0)
+    return flat[first], times, slope
+
+
+def _descend(weights: np.ndarray, bias: np.ndarray, rate: float, parts: int):
     """Gradient steps over a task's texts; returns the new weights times their number of uses, in blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, uses = weights.copy(), np.full(weights.shape, CAUTION, np.float32), np.zeros(len(weights), np.float32)
+        own, squares, uses = weights.copy(), np.full(len(weights), CAUTION, np.float32), np.zeros(len(weights), np.float32)
         for batch in portions(batches):
             found = tokens(batch.column(0))
             for i in range(0, len(found.kind), STEP):
                 place, digit, features = found.digits(i, len(weights))
-                error = -np.exp(_log_softmax(own, bias[place], features))
+                error = _exponents(own, bias[place], features)
+                np.exp(error, out=error)
+                error /= -error.sum(axis=1, keepdims=True)
                 error[np.arange(len(digit)), digit] += 1
-                flat = features.T.ravel()
-                order = np.argsort(flat)
-                touched, first, times = np.unique(flat[order], return_index=True, return_counts=True)
-                slope = np.add.reduceat(error[order % len(digit)], first, axis=0)
-                squares[touched] += slope**2
-                own[touched] += rate * slope / np.sqrt(squares[touched])
+                touched, times, slope = _slopes(error, features)
+                squares[touched] += np.einsum("ij,ij->i", slope, slope) / BASE
+                slope *= (rate / np.sqrt(squares[touched]))[:, None]
+                own[touched] += slope
                 uses[touched] += times
         if uses.any():
+            part = TaskContext.get().partitionId() % parts
             for k, (w, u) in enumerate(zip(np.split(own, BLOCKS), np.split(uses, BLOCKS), strict=True)):
-                yield _block(k, w * u[:, None], u)
+                yield _block(k, part, w * u[:, None], u)
 
     return run
 
 
-def _block(k: int, weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+def _block(k: int, part: int, weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
     """A block of sums; part deals the blocks of many tasks to several, alike if a task is repeated."""
-    part = TaskContext.get().partitionId() % 16
     return pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "part": pa.array([part], pa.int32()), "sums": [np.c_[weights, uses].astype(np.float32).tobytes()]})
 
 
@@ -138,16 +157,19 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             value = np.frombuffer(x.as_py(), np.float32).reshape(-1, BASE + 1)
             sums[k] = sums[k] + value if k in sums else value
     for k, x in sums.items():
-        yield _block(k, x[:, :-1], x[:, -1])
+        yield _block(k, 0, x[:, :-1], x[:, -1])
 
 
-def train(texts: DataFrame, bias: np.ndarray, rows: int, rounds: int = 2, rate: float = 0.15) -> np.ndarray:
-    """Weights of features by digit. Each round takes its share of the texts, so every text is used once."""
+def train(texts: DataFrame, bias: np.ndarray, rows: int, parts: int, rounds: int = 2, rate: float = 0.15) -> np.ndarray:
+    """Weights of features by digit. Each round takes its share of the texts, so every text is used once.
+
+    The blocks of all tasks are added up in so many parts first, then across parts.
+    """
     weights = np.zeros((rows, BASE), np.float32)
     schema = "block int, part int, sums binary"
     for k in range(rounds):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k) if rounds > 1 else texts
-        blocks = own.mapInArrow(_descend(weights, bias, rate), schema)
+        blocks = own.mapInArrow(_descend(weights, bias, rate, parts), schema)
         blocks = blocks.repartition("block", "part").mapInArrow(_add_blocks, schema).repartition("block").mapInArrow(_add_blocks, schema)
         for row in blocks.collect():
             sums = np.frombuffer(row["sums"], np.float32).reshape(-1, BASE + 1)
@@ -211,7 +233,8 @@ def score_texts(spark: SparkSession, documents: DataFrame, held_out) -> DataFram
     head, place = np.unique(frequent["word"].to_numpy(np.int64).view(np.uint64), return_index=True)
     head_counts = frequent["n"].to_numpy()[place]
     size = 1 << int(np.log2(max(1, total / TOKENS_PER_ROW)))
-    weights = train(learned.coalesce(-(-max(1, total) // TASK_TOKENS)), bias, min(MOST_ROWS, max(LEAST_ROWS, size)))
+    tasks = -(-max(1, total) // TASK_TOKENS)
+    weights = train(learned.coalesce(tasks), bias, min(MOST_ROWS, max(LEAST_ROWS, size)), parts=math.isqrt(tasks))
 
     rows = documents.select("doc_id", held_out.alias("held_out"), "text").withColumn("id", F.struct("doc_id", "held_out")).select("id", "text")
     kind = rows.schema["id"].dataType.simpleString()
