@@ -119,13 +119,18 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size:
 
 
 def pair_counts(baskets: DataFrame, items_col: str = "items", keys: tuple[str, ...] = (),
-                count_name: str = "freq") -> DataFrame:
-    """Baskets holding each unordered pair (``item_a < item_b``), per optional ``keys``."""
-    return (
-        baskets.select(*keys, F.explode(pairs(items_col)).alias("p"))
-        .groupBy(*keys, F.col("p.item_a").alias("item_a"), F.col("p.item_b").alias("item_b"))
-        .agg(F.count(F.lit(1)).alias(count_name))
-    )
+                count_name: str = "freq", width: int | None = None) -> DataFrame:
+    """Baskets holding each unordered pair (``item_a < item_b``), per optional ``keys``.
+
+    Where no basket has more than ``width`` items, pairs are taken by position, which is faster.
+    """
+    if width is None:
+        found = baskets.select(*keys, F.inline(pairs(items_col)))
+    else:
+        at = [F.get(items_col, F.lit(i)) for i in range(width)]
+        places = [F.struct(at[i].alias("item_a"), at[j].alias("item_b")) for j in range(width) for i in range(j)]
+        found = baskets.select(*keys, F.inline(F.array(*places))).where(F.col("item_b").isNotNull())
+    return found.groupBy(*keys, "item_a", "item_b").agg(F.count(F.lit(1)).alias(count_name))
 
 
 def frequent_pairs(baskets: DataFrame, min_support: float = 0.001, freq_above: int | None = None,
