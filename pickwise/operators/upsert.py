@@ -60,12 +60,14 @@ def merge_by_key(updates: DataFrame, target: str, keys: list[str], epoch: int |
     done = last_epoch(spark, target)
     if epoch is not None and done is not None and done >= epoch:
         return
+    updates = updates.persist()  # read twice, and a running total must be counted once
     merged = updates
     if version:
         old = read_current(spark, target)
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(old.columns))
     nxt = version + 1
     merged.write.mode("overwrite").parquet(f"{target}/v={nxt}")
+    updates.unpersist()
     _commit(spark, target, nxt, epoch)
 
 
