@@ -1,8 +1,8 @@
 """Keep a table of the current version of every match, merged run by run.
 
-The table is a series of immutable snapshots ``<target>/v=<n>``; a snapshot becomes current
-only when its commit record ``<target>/_commits/<n>`` is written, after the data. A run that
-stops half way leaves the last committed snapshot untouched and is simply run again. Rows may
+Each run writes an immutable folder ``<target>/v=<n>``; it takes part in the table only when its
+commit record ``<target>/_commits/<n>`` is written, after the data. A run that stops half way
+leaves the last committed state untouched and is simply run again. Rows may
 come in any order: the latest delivery of a match always wins, so a late row of a new match is
 kept and an older or repeated one changes nothing.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from pickwise.plans.feed_jobs import current_versions
 
+#: Runs after which the table of current matches is written whole again.
+PARTS = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -85,14 +88,55 @@ def read_current(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(f"{target}/v={version}") if version else None
 
 
+def read_latest(spark: SparkSession, target: str) -> DataFrame | None:
+    """The current version of every match at ``target``, or None before the first run.
+
+    These are the rows of the table's parts, without those that a later part replaced.
+    """
+    parts = _parts(spark, target)
+    if not parts:
+        return None
+    rows = spark.read.parquet(*[f"{target}/v={v}/rows" for v in parts])
+    if len(parts) == 1:
+        return rows
+    replaced = spark.read.parquet(*[f"{target}/v={v}/replaced" for v in parts[1:]])
+    same = F.col("r.gameId").eqNullSafe(F.col("o.gameId")) & F.col("r.ingested_at").eqNullSafe(F.col("o.old_at"))
+    return rows.alias("r").join(replaced.alias("o"), same, "left_anti")
+
+
+def _parts(spark: SparkSession, target: str) -> list[int]:
+    """Versions whose rows make up the table: the last one written whole, and those after it."""
+    version = _committed(spark, target)
+    return list(range((version - 1) // PARTS * PARTS + 1, version + 1)) if version else []
+
+
 def upsert_current(new_rows: DataFrame, target: str) -> DataFrame:
-    """Merge ``new_rows`` into the table at ``target``; returns the committed table."""
+    """Merge ``new_rows`` into the table at ``target``; returns the committed table.
+
+    A run writes only the rows that are new or newer, and the keys of those they replace. Every
+    ``PARTS`` runs the table is written whole again.
+    """
     spark = new_rows.sparkSession
-    version = _committed(spark, target)
     if new_rows.isEmpty():
-        return read_current(spark, target) if version else new_rows
-    merged = read_current(spark, target).unionByName(new_rows) if version else new_rows
-    nxt = version + 1
-    current_versions(merged.select(new_rows.columns)).write.mode("overwrite").parquet(f"{target}/v={nxt}")
+        table = read_latest(spark, target)
+        return new_rows if table is None else table
+    nxt = _committed(spark, target) + 1
+    path = f"{target}/v={nxt}"
+    latest, table = current_versions(new_rows), read_latest(spark, target)
+    if table is None:
+        latest.write.mode("overwrite").parquet(f"{path}/rows")
+    elif (nxt - 1) % PARTS == 0:
+        current_versions(table.select(new_rows.columns).unionByName(new_rows)).write.mode("overwrite").parquet(f"{path}/rows")
+    else:
+        old = table.select(F.col("gameId").alias("old_id"), F.col("ingested_at").alias("old_at"))
+        arrived = new_rows.groupBy("gameId").agg(F.max("ingested_at").alias("new_at"))
+        newer = F.coalesce(F.col("new_at") > F.col("old_at"), F.col("old_at").isNull() & F.col("new_at").isNotNull())
+        met = arrived.join(old, F.col("gameId").eqNullSafe(F.col("old_id"))).select("gameId", "old_at", newer.alias("newer"))
+        met.write.mode("overwrite").parquet(f"{path}/met")
+        met = spark.read.parquet(f"{path}/met")
+        met.where("newer").select("gameId", "old_at").write.mode("overwrite").parquet(f"{path}/replaced")
+        stale = met.where("not newer").select(F.col("gameId").alias("old_id"))
+        latest.join(stale, F.col("gameId").eqNullSafe(F.col("old_id")), "left_anti") \
+            .write.mode("overwrite").parquet(f"{path}/rows")
     _commit(spark, target, nxt, None)
-    return spark.read.parquet(f"{target}/v={nxt}")
+    return read_latest(spark, target)

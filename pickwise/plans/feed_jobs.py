@@ -144,10 +144,10 @@ def games_current_versions(spark: SparkSession, folder: str, target: str | None
     if there are none. Rows that arrived in the same instant as that one are told apart by key.
     """
     from pickwise.config import scratch_path
-    from pickwise.operators.upsert import read_current, upsert_current
+    from pickwise.operators.upsert import read_latest, upsert_current
 
     path = target or scratch_path(spark, "current_games")
-    rows, table = read_games(spark, folder), read_current(spark, path)
+    rows, table = read_games(spark, folder), read_latest(spark, path)
     if table is not None:
         newest = table.agg(F.max("ingested_at")).first()[0]
         if newest is not None:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickwise.operators import mining as M
+from pickwise.operators import upsert
 from pickwise.operators.upsert import upsert_current
 from pickwise.plans import mining_jobs as MJ
 from pickwise.plans import model_jobs as ML
@@ -118,3 +119,17 @@ def test_cluster_profiles_recount_the_clusters(spark, small_dir):
     assert len(found) >= 2 and {k: r["lineups"] for k, r in found.items()} == size
     for k, r in found.items():
         assert r["top_champions"] == sorted(champions[k], key=lambda c: (-champions[k][c], c))[:5] and r["top_roles"]
+
+
+def test_upsert_writes_only_what_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "PARTS", 3)
+    target = str(tmp_path / "games")
+    want = {}
+    for run, rows in enumerate([[(k, 10, 1) for k in range(50)], [(3, 20, 2), (4, 5, 2), (60, 1, 1)], [(3, 30, 1), (60, 0, 2)],
+                                [(3, 25, 2), (5, 40, 2)], [(3, 31, 2)]], 1):
+        frame = spark.createDataFrame(rows, "gameId long, ingested_at long, winner int")
+        got = upsert_current(frame, target)
+        want |= {r[0]: r for r in rows if r[0] not in want or r[1] > want[r[0]][1]}
+        assert sorted(tuple(r) for r in got.collect()) == sorted(want.values())
+        if run in (2, 3):
+            assert spark.read.parquet(f"{target}/v={run}/rows").count() == 4 - run
