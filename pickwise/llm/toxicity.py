@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm.tables import fold, labelled_sample, read
+from pickwise.llm.tables import fold, labelled_texts, read
 from pickwise.llm.words import LOWER, Words, distinct, find_words, portions
 
 #: Letters that a digit or sign may stand for.
@@ -240,28 +240,33 @@ def telling(toxic: np.ndarray, clean: np.ndarray, forms: np.ndarray, share: floa
     logs = np.r_[0.0, np.cumsum(np.log(np.arange(1, n.max(initial=0) + 1)))]
     limits = 10.0 ** -np.arange(1, 40, 0.1)
     tail, expected = np.ones(len(n)), np.zeros(len(limits))
-    for size in np.unique(n).tolist():
-        k, own = np.arange(size + 1), n == size
+    order = np.argsort(n, kind="stable")
+    sizes, begin = np.unique(n[order], return_index=True)
+    for size, own in zip(sizes.tolist(), np.split(order, begin[1:]), strict=False):
+        # Tails below the mean exceed all limits, and by Bernstein's bound those beyond the last k are under 1e-45.
+        mean = size * share
+        first, last = int(mean), min(size, int(mean + 36 + np.sqrt(35**2 + 208 * mean)))
+        k = np.arange(first, last + 1)
         chance = np.exp(logs[size] - logs[k] - logs[size - k] + k * np.log(share) + (size - k) * np.log1p(-share))
         tails = np.r_[np.cumsum(chance[::-1])[::-1], 0.0]
-        tail[own] = tails[toxic[own]]
+        tail[own] = np.where(toxic[own] < first, 1.0, tails[np.clip(toxic[own] - first, 0, len(k))])
         expected += forms[own].sum() * tails[np.searchsorted(-tails, -limits)]
     found = np.array([forms[tail <= limit].sum() for limit in limits])
     fits = limits[(found > 0) & (expected <= BY_CHANCE * found)]
     return tail <= fits.max(initial=0.0) if len(fits) else np.zeros(len(n), bool)
 
 
-def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
-    """Learn from at most max_rows labelled documents outside the held-out fold.
+def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from all labelled documents outside the held-out fold.
 
     Copies count once. A form gets a weight if toxic texts hold it so much oftener than others that chance can't explain it.
     """
-    sample = labelled_sample(documents, labels, "toxic", max_rows).groupBy("text").agg(F.max("label").alias("label")).persist()
-    decoder = learn_decoder(sample.select("text"))
-    totals = {r["label"]: r["count"] for r in sample.groupBy((F.col("label") > 0).cast("int").alias("label")).count().collect()}
+    known = labelled_texts(documents, labels, "toxic").groupBy("text").agg(F.max("label").alias("label")).persist()
+    decoder = learn_decoder(known.select("text"))
+    totals = {r["label"]: r["count"] for r in known.groupBy((F.col("label") > 0).cast("int").alias("label")).count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     share = (toxic + 0.5) / (toxic + clean + 1)
-    counts = sample.mapInArrow(_form_texts(decoder), "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = known.mapInArrow(_form_texts(decoder), "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = counts.persist()
     pairs = counts.groupBy("toxic", "clean").agg(F.count("*").alias("forms")).toPandas()
     chosen = pairs[telling(*(pairs[c].to_numpy(np.int64) for c in ("toxic", "clean", "forms")), share)]
@@ -275,20 +280,32 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> To
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(model.sums(batch.column(0))), batch.column(1)], ["x", "label"])
 
-    rows = sample.mapInArrow(sums, "x double, label int").orderBy("x", "label").toPandas()
-    sample.unpersist()
-    model.intercept, model.slope = _logistic(rows["x"].to_numpy(), (rows["label"] > 0).to_numpy(), share)
+    rows = known.mapInArrow(sums, "x double, label int").groupBy("x", (F.col("label") > 0).cast("int").alias("y")).agg(F.count("*").alias("n")).persist()
+    if toxic and clean:
+        model.intercept, model.slope = _logistic(rows, share)
+    else:
+        model.intercept, model.slope = float(np.log(share / (1 - share))), 0.0
+    rows.unpersist()
+    known.unpersist()
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, with a small penalty that keeps them finite."""
+def _logistic(rows: DataFrame, share: float) -> tuple[float, float]:
+    """Intercept and slope by Newton's method, with a small penalty that keeps them finite.
+
+    Each of n texts has the sum x and the class y. Rounding hides the order in which Spark adds.
+    """
     b = np.array([np.log(share / (1 - share)), 0.0])
-    z = np.stack([np.ones(len(x)), x], axis=1)
-    for _ in range(30 if len(np.unique(y)) > 1 else 0):
-        p = 1 / (1 + np.exp(-z @ b))
-        b += np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + 0.1 * np.eye(2), z.T @ (y - p) - 0.1 * b)
-    return float(b[0]), float(b[1])
+    x, n = F.col("x"), F.col("n")
+    for _ in range(30):
+        p = 1 / (1 + F.exp(-(F.lit(float(b[0])) + float(b[1]) * x)))
+        weight, error = n * p * (1 - p), n * (F.col("y") - p)
+        w, wx, wxx, e, ex = rows.agg(*(F.sum(c) for c in (weight, weight * x, weight * x * x, error, error * x))).first()
+        step = np.linalg.solve(np.array([[w, wx], [wx, wxx]]) + 0.1 * np.eye(2), np.array([e, ex]) - 0.1 * b)
+        b += step
+        if np.abs(step).max() < 1e-10:
+            break
+    return round(float(b[0]), 9), round(float(b[1]), 9)
 
 
 def score_column(model: ToxicityModel):

@@ -150,3 +150,21 @@ def test_long_known_word_among_letters_set_apart():
     assert decoder.split("youare" * 250) == ["you", "are"] * 250
     assert decoder.split("you" + rare) == ["you", rare]
     assert time.monotonic() - began < 10
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts; the insult is found only in those whose ids have the highest hashes.
+    ids = spark.range(27_000).where(toxicity.fold("id", 5) != 0).orderBy(F.xxhash64("id"), "id").toPandas()["id"].tolist()
+    rows = [(i, f"{i} {'grumblewort' if at >= 20_000 else 'plain'} words", int(at >= 20_000)) for at, i in enumerate(ids)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert model.score(pa.array(["grumblewort"]))[0] > 0.5 > model.score(pa.array(["plain"]))[0]
+
+
+def test_telling_counts_equal_the_whole_binomial_tail():
+    pick = np.random.default_rng(1)
+    toxic, clean, forms = pick.integers(0, 60, 300), pick.integers(0, 2000, 300), pick.integers(1, 50, 300)
+    n, share = toxic + clean, 0.01
+    tail = np.array([sum(math.comb(m, k) * share**k * (1 - share) ** (m - k) for k in range(t, min(m, t + 120) + 1)) for t, m in zip(toxic.tolist(), n.tolist())])
+    found = toxicity.telling(toxic, clean, forms, share)
+    assert found.any() and not found.all() and tail[found].max() < tail[~found].min()
