@@ -6,7 +6,7 @@ they run inside the JVM with no Python worker.
 
 from __future__ import annotations
 
-import re
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def _col(c) -> Column:
 
 def basket(*cols) -> Column:
     """The distinct non-null values of ``cols`` as a sorted array (empty when all are null)."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*[_col(c) for c in cols]))))
+    return F.sort_array(F.array_except(F.array(*[_col(c) for c in cols]), F.array(F.lit(None))))
 
 
 def side_won(winner, side: int) -> Column:
@@ -35,14 +35,9 @@ def tag_items(items, tag: str = SIDE2_TAG) -> Column:
     return F.transform(_col(items), lambda x: F.concat(x.cast("string"), F.lit(tag)))
 
 
-def untag(item, tag: str = SIDE2_TAG) -> Column:
-    """The id of a possibly tagged item, as int."""
-    return F.regexp_replace(_col(item), re.escape(tag) + "$", "").cast("int")
-
-
-# Baskets up to this width enumerate their subsets by position; wider baskets grow combinations
-# one item at a time instead.
-MASK_WIDTH = 12
+# Baskets up to the first width have their combinations written out by position, which compiles to
+# plain code. Up to the second, bit masks enumerate them; wider baskets grow combinations one item at a time.
+PLACED_WIDTH, MASK_WIDTH = 5, 12
 
 
 def _name(items) -> str:
@@ -64,6 +59,15 @@ def _masked(arr: str, mask_filter: str) -> str:
     return f"transform({masks}, m -> filter({arr}, (x, i) -> (shiftright(m, i) & 1) = 1))"
 
 
+def _placed(arr: str, max_size: int) -> str:
+    """WHEN clauses with the combinations of arrays of up to ``PLACED_WIDTH`` items."""
+    def written(width: int) -> str:
+        sets = (c for k in range(1, max_size + 1) for c in combinations(range(width), k))
+        return ", ".join(f"array({', '.join(f'get({arr}, {i})' for i in c)})" for c in sets)
+
+    return " ".join(f"WHEN size({arr}) = {n} THEN array({written(n)})" for n in range(1, PLACED_WIDTH + 1))
+
+
 def subsets(items: str, max_size: int, max_width: int | None = None) -> Column:
     """All non-empty combinations of a sorted, distinct array column up to ``max_size`` items."""
     arr = _name(items)
@@ -71,22 +75,27 @@ def subsets(items: str, max_size: int, max_width: int | None = None) -> Column:
     wide = "" if max_width is not None and max_width <= MASK_WIDTH else \
         f"WHEN size({arr}) > {MASK_WIDTH} THEN {grown} "
     return F.expr(
-        f"CASE WHEN size({arr}) = 0 THEN array() {wide}"
+        f"CASE WHEN size({arr}) = 0 THEN array() {_placed(arr, max_size)} {wide}"
         f"ELSE {_masked(arr, f'bit_count(m) <= {max_size}')} END"
     )
 
 
-def pairs(items, a: str = "item_a", b: str = "item_b") -> Column:
-    """Every unordered pair of a sorted, distinct array as structs ``(a < b)``."""
+def pairs(items, a: str = "item_a", b: str = "item_b", own: bool = False) -> Column:
+    """Every unordered pair of a sorted, distinct array as structs ``(a < b)``; with ``own``, also each item with itself."""
     arr = _col(items)
-    return F.flatten(
+    found = F.flatten(
         F.transform(
             arr,
             lambda x: F.transform(
-                F.filter(arr, lambda y: y > x), lambda y: F.struct(x.alias(a), y.alias(b))
+                F.filter(arr, lambda y: y >= x if own else y > x), lambda y: F.struct(x.alias(a), y.alias(b))
             ),
         )
     )
+    chosen = combinations_with_replacement if own else combinations
+    for n in range(PLACED_WIDTH, 0 if own else 1, -1):
+        places = [F.struct(F.get(arr, F.lit(i)).alias(a), F.get(arr, F.lit(j)).alias(b)) for i, j in chosen(range(n), 2)]
+        found = F.when(F.size(arr) == n, F.array(*places)).otherwise(found)
+    return found
 
 
 def cross_pairs(left, right, a: str = "champion_id", b: str = "opponent_id") -> Column:

@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import BROADCAST_ROW_LIMIT
-from pickwise.functions.baskets import pairs, subsets
+from pickwise.functions.baskets import basket, pairs, subsets
 from pickwise.operators.bitmaps import frequent_among, grown, numbered_baskets
+from pickwise.sources.tables import SIDES, SLOTS, pick_columns
 
 
 def min_count(n: int, min_support: float) -> int:
@@ -145,6 +146,18 @@ def frequent_pairs(baskets: DataFrame, min_support: float = 0.001, freq_above: i
     return out
 
 
+def frequent_cross_pairs(games: DataFrame, min_support: float = 0.001, freq_above: int | None = None) -> DataFrame:
+    """Frequent pairs of one champion on each side, ``side1_id`` and ``side2_id``; every row counts as a basket."""
+    places = [F.struct(F.get("side1", F.lit(i)).alias("side1_id"), F.get("side2", F.lit(j)).alias("side2_id"))
+              for i in range(len(SLOTS)) for j in range(len(SLOTS))]
+    least = max(min_count(games.count(), min_support), 0 if freq_above is None else freq_above + 1)
+    return (
+        games.select(*(basket(*pick_columns(s)).alias(f"side{s}") for s in SIDES)).select(F.inline(F.array(*places)))
+        .where("side1_id is not null and side2_id is not null")
+        .groupBy("side1_id", "side2_id").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least)
+    )
+
+
 def filter_itemsets(itemsets: DataFrame, size: int = 2, freq_above: int | None = None) -> DataFrame:
     out = itemsets.where(F.size("items") == size)
     return out if freq_above is None else out.where(F.col("freq") > freq_above)

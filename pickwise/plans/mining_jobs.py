@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.config import scratch_path
-from pickwise.functions.baskets import untag
 from pickwise.operators import lineups as L
 from pickwise.operators import mining as M
 from pickwise.operators.names import with_names
@@ -75,19 +74,9 @@ def matchup_pairs(spark: SparkSession, folder: str, min_support: float = 0.001)
     return pairs.withColumn("same_side", same)
 
 
-def cross_side(pairs: DataFrame) -> DataFrame:
-    """Pairs with exactly one tagged item, as (side-1 id, side-2 id); mirrors stay apart."""
-    ta, tb = F.col("item_a").endswith("*"), F.col("item_b").endswith("*")
-    return pairs.where(ta != tb).select(
-        F.when(ta, untag("item_b")).otherwise(untag("item_a")).alias("side1_id"),
-        F.when(ta, untag("item_a")).otherwise(untag("item_b")).alias("side2_id"),
-        "freq",
-    )
-
-
 def cross_side_pairs(spark: SparkSession, folder: str, min_support: float = 0.001,
                      freq_above: int | None = None) -> DataFrame:
-    return cross_side(M.frequent_pairs(_match_baskets(spark, folder), min_support, freq_above))
+    return M.frequent_cross_pairs(read_games(spark, folder), min_support, freq_above)
 
 
 def matchup_rules(spark: SparkSession, folder: str, min_support: float = 0.001,
@@ -169,7 +158,7 @@ def named_pairs(spark: SparkSession, folder: str, min_support: float = 0.001) ->
 
 def named_matchup_pairs(spark: SparkSession, folder: str, min_support: float = 0.001,
                         freq_above: int = 500) -> DataFrame:
-    pairs = cross_side(M.frequent_pairs(_match_baskets(spark, folder), min_support, freq_above))
+    pairs = M.frequent_cross_pairs(read_games(spark, folder), min_support, freq_above)
     pairs = pairs.select(F.col("side1_id").alias("plain_id"), F.col("side2_id").alias("tagged_id"), "freq")
     names = read_table(spark, folder, "champions")
     return with_names(pairs, names, {"plain_id": "plain_name", "tagged_id": "tagged_name"}).select(

@@ -2,12 +2,14 @@
 
 import time
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
 
+from pickwise.functions.baskets import pairs, subsets
 from pickwise.operators import bitmaps, mining
+from pickwise.sources.tables import ALL_PICKS
 
 
 def counted(baskets, least):
@@ -62,3 +64,24 @@ def test_wide_baskets(spark):
 
 def test_no_baskets(spark):
     assert mined(spark, [], "string") == {} and mined(spark, [None, []], "string") == {}
+
+
+def test_combinations_of_narrow_and_wide_baskets(spark):
+    baskets = [list(range(1, n + 1)) for n in range(8)]
+    rows = spark.createDataFrame([(b,) for b in baskets], "items array<int>").select(
+        "items", subsets("items", 3).alias("sets"), pairs("items").alias("pairs"), pairs("items", own=True).alias("own")).collect()
+    for r in rows:
+        assert sorted(map(tuple, r.sets)) == sorted(c for k in (1, 2, 3) for c in combinations(r["items"], k))
+        assert sorted(map(tuple, r.pairs)) == sorted(combinations(r["items"], 2))
+        assert sorted(map(tuple, r.own)) == sorted(combinations_with_replacement(r["items"], 2))
+
+
+def test_opponents_are_counted_as_plain_numbers(spark, capsys):
+    sides = [([1, 2, None, 2, 3], [1, 4, None, None, None]), ([2, 1, 5, 6, 7], [4, 2, 8, 9, 10]), ([None] * 5, [1] * 5)]
+    games = spark.createDataFrame([(*a, *b) for a, b in sides], ", ".join(f"{c} int" for c in ALL_PICKS))
+    found = mining.frequent_cross_pairs(games, 0.001)
+    want = Counter((x, y) for a, b in sides for x in set(a) - {None} for y in set(b) - {None})
+    assert {(r.side1_id, r.side2_id): r.freq for r in found.collect()} == want
+    assert [tuple(r) for r in mining.frequent_cross_pairs(games, 0.001, freq_above=1).collect()] == [(1, 4, 2), (2, 4, 2)]
+    found.explain(True)
+    assert "lambda" not in capsys.readouterr().out  # such functions are not compiled
