@@ -12,6 +12,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,28 +25,25 @@ def _summaries(eps: float, max_width: int):
     k = int(math.ceil(pairs_per_basket / eps))
 
     def run(batches):
-        import numpy as np
-        import pandas as pd
-
         counts = pd.Series(dtype="int64")
-        for pdf in batches:
+        for batch in batches:
+            baskets = batch.column(0)
+            row = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets).to_numpy(zero_copy_only=False))
+            item = baskets.flatten().to_numpy(zero_copy_only=False).astype("int64")
             keys = []
-            for items in pdf["items"]:
-                arr = np.asarray(items, dtype="int64")
-                if arr.size < 2:
-                    continue
-                i, j = np.triu_indices(arr.size, 1)
-                keys.append((arr[i] << 32) | arr[j])
+            for apart in range(1, max_width):
+                same = row[apart:] == row[:-apart]
+                keys.append((item[:-apart][same] << 32) | item[apart:][same])
             if keys:
-                batch = pd.Series(np.concatenate(keys)).value_counts()
-                counts = counts.add(batch, fill_value=0).astype("int64")
+                found, n = np.unique(np.concatenate(keys), return_counts=True)
+                counts = counts.add(pd.Series(n, found), fill_value=0).astype("int64")
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
         keys = counts.index.to_numpy(dtype="int64")
-        yield pd.DataFrame({"item_a": (keys >> 32).astype("int32"),
-                            "item_b": (keys & 0xFFFFFFFF).astype("int32"),
-                            "est": counts.to_numpy(dtype="int64")})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array((keys >> 32).astype("int32")), pa.array((keys & 0xFFFFFFFF).astype("int32")),
+             pa.array(counts.to_numpy(dtype="int64"))], ["item_a", "item_b", "est"])
 
     return run
 
@@ -53,7 +54,7 @@ def heavy_pairs(lineups: DataFrame, theta: float = 0.01, eps: float = 0.001) ->
     b = lineups.select("items").where(F.col("items").isNotNull())
     stats = b.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("w")).first()
     n, width = int(stats["n"]), int(stats["w"] or 0)
-    summaries = b.mapInPandas(_summaries(eps, width), "item_a int, item_b int, est long")
+    summaries = b.mapInArrow(_summaries(eps, width), "item_a int, item_b int, est long")
     merged = summaries.groupBy("item_a", "item_b").agg(F.sum("est").alias("lower"))
     # The merged counter undercounts by at most eps*N; centre it inside that band.
     half = int(math.floor(eps * n / 2))

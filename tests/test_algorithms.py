@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pickwise.operators.ordinal import with_ordinal
+from pickwise.operators.sketches import _summaries
 from pickwise.plans import graph_jobs as GR
 from pickwise.plans import model_jobs as ML
 from pickwise.plans import stats_jobs as ST
@@ -194,3 +197,18 @@ def test_successor_models_hold_their_accuracy(spark, medium_dir):
     again = ML.winner_random_forest(spark, medium_dir, train_rows=12_000)
     first = ML.winner_random_forest(spark, medium_dir, train_rows=12_000)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_equal_feature_rows_are_counted_before_their_pairs(spark, small_dir, capsys):
+    ML.objective_dependence(spark, small_dir).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "Aggregate" in plan.split("Generate")[-1]
+
+
+def test_pairs_of_a_million_line_ups_are_summarised_quickly():
+    items = np.sort(np.random.default_rng(3).integers(0, 10**6, (1_000_000, 5)) * 5 + np.arange(5), axis=1)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, items.size + 1, 5), pa.int32()), pa.array(items.ravel(), pa.int32()))
+    batches = pa.table({"items": lists}).to_batches(max_chunksize=10_000)
+    begun = time.monotonic()
+    (summary,) = _summaries(0.001, 5)(iter(batches))
+    assert summary.num_rows <= 10_000 and time.monotonic() - begun < 10
