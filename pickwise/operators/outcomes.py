@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import BROADCAST_ROW_LIMIT
-from pickwise.functions.baskets import pairs, subsets
+from pickwise.functions.baskets import pairs
 
 
 def outcome_aggs(picks: bool = True) -> list[Column]:
@@ -56,16 +56,18 @@ def _small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 def matching_lineups(lineups: DataFrame, candidates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Join each normalized candidate (``set_id, items``) to every line-up holding all of it.
 
-    Each line-up emits its subsets up to the largest candidate size and is equi-joined on the
-    sorted set, so containment becomes a hash lookup. The candidate side is broadcast after a
-    size check, which also keeps a candidate holding one hot champion from landing on one task.
+    Each line-up emits its items and pairs of items and is equi-joined on the first two items of a
+    candidate, so only larger candidates are looked through, and only beside two of their items. The
+    candidate side is broadcast after a size check, which also keeps a candidate holding one hot
+    champion from landing on one task.
     """
     cand = candidates.where(F.size("items") > 0)
-    max_size = cand.agg(F.max(F.size("items"))).first()[0]
-    if not max_size:
+    if cand.isEmpty():
         return None
-    exploded = lineups.select(*keep, "won", F.explode(subsets("items", max_size)).alias("items"))
-    return exploded.join(_small(cand), "items")
+    keyed = cand.withColumn("_a", F.col("items")[0]).withColumn("_b", F.coalesce(F.get("items", F.lit(1)), "_a"))
+    held = lineups.select(*keep, "won", F.col("items").alias("_held"), F.inline(pairs("items", "_a", "_b", own=True)))
+    contained = (F.size("items") <= 2) | (F.size(F.array_except("items", "_held")) == 0)
+    return held.join(_small(keyed), ["_a", "_b"]).where(contained).drop("_a", "_b", "_held")
 
 
 def candidate_win_rates(lineups: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pickwise.operators import outcomes as O
 from pickwise.plans import advice_jobs as AJ
 from pickwise.plans import calibration_jobs as CJ
 from pickwise.plans import feed_jobs as FD
@@ -115,3 +116,12 @@ def test_a_run_takes_only_new_deliveries(spark, small_dir, tmp_path):
         got = FD.games_current_versions(spark, small_dir, target).collect()
     assert sorted(os.listdir(target)) == ["_commits", "v=1", "v=2"]  # the last run found nothing new
     assert sorted(map(tuple, got)) == sorted(map(tuple, FD.games_current_versions(spark, small_dir).collect()))
+
+
+def test_line_ups_are_looked_up_by_two_items_of_a_candidate(spark):
+    line_ups = spark.createDataFrame([([1, 2, 3, 4, 5], True), ([2, 3, 9], False), ([7], True), ([], None)], "items array<int>, won boolean")
+    sets = [[1], [7], [2, 3], [1, 5], [2, 3, 4], [2, 3, 9], [1, 2, 3, 4, 5], [1, 2, 9], [1, 2, 3, 4, 5, 6]]
+    found = O.matching_lineups(line_ups, spark.createDataFrame([(s,) for s in sets], "items array<int>"))
+    assert sorted((r["items"], r["won"]) for r in found.collect()) == sorted(
+        (s, won) for held, won in (({1, 2, 3, 4, 5}, True), ({2, 3, 9}, False), ({7}, True)) for s in sets if set(s) <= held)
+    assert found.columns == ["won", "items"]
