@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import BROADCAST_ROW_LIMIT
-from pickwise.functions.baskets import basket, pairs, subsets
+from pickwise.functions.baskets import PLACED_WIDTH, basket, pairs, subsets
 from pickwise.operators.bitmaps import frequent_among, grown, numbered_baskets
 from pickwise.sources.tables import SIDES, SLOTS, pick_columns
 
@@ -193,18 +195,40 @@ def association_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.1)
     )
 
 
+def _numbered_subsets(baskets: DataFrame, max_size: int, width: int, low: int, high: int) -> DataFrame:
+    """Counts of all subsets of sorted arrays of up to ``width`` integers from ``low`` to ``high``.
+
+    A subset is one long: each item less ``low`` plus 1, its first item in the highest bits.
+    """
+    bits = (high - low + 1).bit_length()
+    kind = baskets.schema["items"].dataType.elementType
+    places = baskets.select(*((F.get("items", F.lit(i)).cast("long") - F.lit(low - 1)).alias(f"p{i}") for i in range(width)))
+    chosen = [c for size in range(1, max_size + 1) for c in combinations(range(width), size)]
+    # a place that a basket does not fill is null, and so is every subset with it
+    numbers = [reduce(lambda n, i: F.shiftleft(n, bits).bitwiseOR(F.col(f"p{i}")), c[1:], F.col(f"p{c[0]}")) for c in chosen]
+    counts = places.select(F.explode(F.array(*numbers)).alias("n")).where("n is not null").groupBy("n").agg(F.count(F.lit(1)).alias("freq"))
+    none = F.lit(low - 1)
+    items = [(F.shiftright("n", bits * i).bitwiseAND(F.lit((1 << bits) - 1)) + none).cast(kind) for i in reversed(range(max_size))]
+    return counts.select(F.array_remove(F.array(*items), none.cast(kind)).alias("items"), "freq")
+
+
 def all_itemsets(baskets: DataFrame, max_size: int | None = None, items_col: str = "items") -> DataFrame:
     """Every itemset occurring in at least one basket, up to ``max_size`` items, with counts.
 
     Each basket emits its non-empty subsets in the JVM; a partial aggregate merges them per
-    task before the shuffle. Give ``max_size`` for wide baskets: a basket of width w has
-    2^w - 1 subsets.
+    task before the shuffle. Where a whole basket of numbers fits a long, subsets are counted as
+    longs. Give ``max_size`` for wide baskets: a basket of width w has 2^w - 1 subsets.
     """
     b = _baskets(baskets, items_col)
-    width = b.agg(F.max(F.size("items"))).first()[0] or 0
+    width, low, high = b.agg(
+        F.max(F.size("items")), F.min(F.get("items", F.lit(0))), F.max(F.element_at(F.when(F.size("items") > 0, F.col("items")), -1))).first()
+    width = width or 0
     k = width if max_size is None else min(width, max_size)
     if k == 0:
         return b.sparkSession.createDataFrame([], "items array<int>, freq bigint")
+    whole = b.schema["items"].dataType.simpleString() in ("array<int>", "array<bigint>")
+    if whole and width <= PLACED_WIDTH and low > -(1 << 31) and width * (high - low + 1).bit_length() < 64:
+        return _numbered_subsets(b, k, width, low, high)
     return (
         b.select(F.explode(subsets("items", k, width)).alias("items"))
         .groupBy("items").agg(F.count(F.lit(1)).alias("freq"))

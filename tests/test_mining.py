@@ -85,3 +85,15 @@ def test_opponents_are_counted_as_plain_numbers(spark, capsys):
     assert [tuple(r) for r in mining.frequent_cross_pairs(games, 0.001, freq_above=1).collect()] == [(1, 4, 2), (2, 4, 2)]
     found.explain(True)
     assert "lambda" not in capsys.readouterr().out  # such functions are not compiled
+
+
+@pytest.mark.parametrize("kind, far", [("int", 7), ("bigint", 7), ("bigint", 1 << 40)])
+@pytest.mark.parametrize("max_size", [None, 2])
+def test_subsets_of_small_numbers_are_counted_as_longs(spark, kind, far, max_size):
+    baskets = [[-3, 0, 2, 5, far], [0, far], [-3, 0, far], [], [5], None]
+    found = mining.all_itemsets(spark.createDataFrame([(b,) for b in baskets], f"items array<{kind}>"), max_size)
+    expected = Counter(c for b in baskets if b for k in range(1, (max_size or 5) + 1) for c in combinations(b, k))
+    assert {tuple(r["items"]): r["freq"] for r in found.collect()} == expected
+    assert found.schema["items"].dataType.simpleString() == f"array<{kind}>"
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Aggregate [items" in plan) == (far > 7)
