@@ -4,7 +4,8 @@ Words with digits or signs in place of letters, dots between letters, long repea
 apart by spaces become lattices of the characters that may have been meant. The Viterbi path under
 a character language model restores the word. Where letters are set apart, a word may also end at
 any of them: known words by their frequency, others by the character model. A text's score comes from the weights of its
-restored words, learned from labelled texts that went through the same decoder.
+restored words, learned from labelled texts that went through the same decoder: from the heaviest one and from their sum,
+since in a long text many slight weights add up to as much as an insult.
 """
 
 from __future__ import annotations
@@ -209,24 +210,38 @@ def _form_texts(decoder: Decoder):
 
 @dataclass
 class ToxicityModel:
-    """Weights of the forms of restored words, and how the sum of a text's weights becomes a probability."""
+    """Weights of the forms of restored words, and how the heaviest of a text's weights and their sum become a probability."""
 
     decoder: Decoder
     weights: dict[str, float]
-    intercept: float
-    slope: float
+    intercept: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)
+    numbers: dict[str, int] = field(default_factory=dict)
 
-    def sums(self, texts: pa.Array) -> np.ndarray:
-        """Sum of the weights of the different forms found in each text; a word counts by its heaviest form."""
+    def __post_init__(self) -> None:
+        self.number = {form: k for k, form in enumerate(self.weights, 1)}
+        self.weight = np.array([0.0, *self.weights.values()])
+
+    def heaviest_form(self, word: str) -> int:
+        """Number of a word's heaviest form, 0 if none has a weight."""
+        if word not in self.numbers:
+            if len(self.numbers) > 200_000:
+                self.numbers.clear()
+            self.numbers[word] = self.number.get(max((f for f in forms(word) if f in self.number), key=self.weights.get, default=None), 0)
+        return self.numbers[word]
+
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The heaviest weight of the different forms found in each text, and their sum; a word counts by its heaviest form."""
         strings, text, place = restored_words(texts, self.decoder)
-        number = {form: k for k, form in enumerate(self.weights, 1)}
-        best = [max((f for f in forms(w) if f in number), key=self.weights.get, default=None) for w in strings]
-        form = np.array([number.get(f, 0) for f in best] + [0])[place]
-        pairs = np.unique(np.stack([text[form > 0], form[form > 0]]), axis=1)
-        return np.bincount(pairs[0], np.array([0.0, *self.weights.values()])[pairs[1]], len(texts)).astype(float)
+        form = np.array([self.heaviest_form(w) for w in strings] + [0])[place]
+        text, form = np.divmod(np.unique(text[form > 0] * len(self.weight) + form[form > 0]), len(self.weight))
+        heaviest = np.zeros(len(texts))
+        np.maximum.at(heaviest, text, self.weight[form])
+        return heaviest, np.bincount(text, self.weight[form], len(texts)).astype(float)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.intercept + self.slope * self.sums(texts))))
+        heaviest, total = self.evidence(texts)
+        return 1 / (1 + np.exp(-(self.intercept + self.slopes[0] * heaviest + self.slopes[1] * total)))
 
 
 def telling(toxic: np.ndarray, clean: np.ndarray, forms: np.ndarray, share: float) -> np.ndarray:
@@ -274,38 +289,43 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     kept = counts.sparkSession.createDataFrame(list(odds), "toxic long, clean long")
     weights = {r["word"]: odds[r["toxic"], r["clean"]] for r in counts.join(F.broadcast(kept), ["toxic", "clean"]).orderBy("word").collect()}
     counts.unpersist()
-    model = ToxicityModel(decoder, weights, 0.0, 1.0)
+    model = ToxicityModel(decoder, weights)
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(model.sums(batch.column(0))), batch.column(1)], ["x", "label"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, model.evidence(batch.column(0))), batch.column(1)], ["heaviest", "total", "label"])
 
-    rows = known.mapInArrow(sums, "x double, label int").groupBy("x", (F.col("label") > 0).cast("int").alias("y")).agg(F.count("*").alias("n")).persist()
+    rows = known.mapInArrow(evidence, "heaviest double, total double, label int").groupBy(
+        "heaviest", "total", (F.col("label") > 0).cast("int").alias("y")).agg(F.count("*").alias("n")).persist()
     if toxic and clean:
-        model.intercept, model.slope = _logistic(rows, share)
+        model.intercept, *slopes = _logistic(rows, ["heaviest", "total"], share)
+        model.slopes = tuple(slopes)
     else:
-        model.intercept, model.slope = float(np.log(share / (1 - share))), 0.0
+        model.intercept = float(np.log(share / (1 - share)))
     rows.unpersist()
     known.unpersist()
     return model
 
 
-def _logistic(rows: DataFrame, share: float) -> tuple[float, float]:
-    """Intercept and slope by Newton's method, with a small penalty that keeps them finite.
+def _logistic(rows: DataFrame, names: list[str], share: float) -> list[float]:
+    """Intercept and a slope for each named column by Newton's method, with a small penalty that keeps them finite.
 
-    Each of n texts has the sum x and the class y. Rounding hides the order in which Spark adds.
+    Each row stands for n texts of the class y. Rounding hides the order in which Spark adds.
     """
-    b = np.array([np.log(share / (1 - share)), 0.0])
-    x, n = F.col("x"), F.col("n")
+    b = np.array([np.log(share / (1 - share))] + [0.0] * len(names))
+    x, n = [F.lit(1.0), *map(F.col, names)], F.col("n")
+    upper = np.triu_indices(len(b))
     for _ in range(30):
-        p = 1 / (1 + F.exp(-(F.lit(float(b[0])) + float(b[1]) * x)))
+        p = 1 / (1 + F.exp(-sum(float(slope) * c for slope, c in zip(b, x, strict=True))))
         weight, error = n * p * (1 - p), n * (F.col("y") - p)
-        w, wx, wxx, e, ex = rows.agg(*(F.sum(c) for c in (weight, weight * x, weight * x * x, error, error * x))).first()
-        step = np.linalg.solve(np.array([[w, wx], [wx, wxx]]) + 0.1 * np.eye(2), np.array([e, ex]) - 0.1 * b)
+        sums = rows.agg(*(F.sum(weight * x[i] * x[j]) for i, j in zip(*upper, strict=True)), *(F.sum(error * c) for c in x)).first()
+        curve = np.zeros((len(b), len(b)))
+        curve[upper] = curve.T[upper] = sums[: len(upper[0])]
+        step = np.linalg.solve(curve + 0.1 * np.eye(len(b)), np.array(sums[len(upper[0]) :]) - 0.1 * b)
         b += step
         if np.abs(step).max() < 1e-10:
             break
-    return round(float(b[0]), 9), round(float(b[1]), 9)
+    return [round(float(value), 9) for value in b]
 
 
 def score_column(model: ToxicityModel):

@@ -161,6 +161,23 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert model.score(pa.array(["grumblewort"]))[0] > 0.5 > model.score(pa.array(["plain"]))[0]
 
 
+def test_long_clean_texts_hide_no_insult(spark):
+    # Made-up texts for the test. Toxic ones hold an insult and slightly more of the common words than others, some of which are long.
+    pick = np.random.default_rng(3)
+
+    def text(toxic: bool) -> str:
+        common = pick.permutation(400)[: pick.integers(5, 300)]
+        words = [f"{chr(97 + i // 20)}{chr(97 + i % 20)}q" for i in common.tolist() if toxic or pick.random() < 0.7]
+        return " ".join([*words, "dimwit"] if toxic else words)
+
+    rows = [(i, text(i % 10 == 1), int(i % 10 == 1)) for i in range(6000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert len(model.weights) > 50
+    right = (model.score(pa.array([r[1] for r in rows])) >= 0.5) == np.array([r[2] > 0 for r in rows])
+    assert right.mean() > 0.99 and model.score(pa.array(["what a dimwit"]))[0] > 0.5
+
+
 def test_telling_counts_equal_the_whole_binomial_tail():
     pick = np.random.default_rng(1)
     toxic, clean, forms = pick.integers(0, 60, 300), pick.integers(0, 2000, 300), pick.integers(1, 50, 300)
