@@ -17,3 +17,9 @@ def test_fit_has_no_slope_left(spark):
     x = np.array([[float(c in a) - float(c in b) for c in known.tolist()] for _, a, b in rows])
     error = 1 / (1 + np.exp(-(intercept + x @ strengths))) - np.array([r[0] for r in rows])
     assert faced.all() and np.abs(np.r_[x.T @ error + strengths, error.sum()]).max() < 1e-6
+
+
+def test_fit_where_one_side_always_wins(spark):
+    rows = spark.createDataFrame([(1.0, [1, 2], [2, 3])] * 4, LINE_UPS)
+    strengths, intercept, faced = fit_strengths(rows, np.array([1, 2, 3]), 0.5)
+    assert intercept == np.inf and not strengths.any() and faced.tolist() == [True, False, True]
