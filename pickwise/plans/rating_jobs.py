@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.config import scratch_path
 from pickwise.functions.baskets import basket
+from pickwise.operators.strengths import members
 from pickwise.plans.feed_jobs import current_versions
 from pickwise.plans.stats_jobs import utc_day
 from pickwise.sources.tables import ALL_PICKS, SIDES, pick_columns, read_games
@@ -25,23 +28,25 @@ def rated_matches(games: DataFrame) -> DataFrame:
     return matches.where("day is not null and size(side1) > 0 and size(side2) > 0 and not arrays_overlap(side1, side2)")
 
 
-def _constants(values: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
 def day_gains(matches: DataFrame, ratings: dict[int, float]) -> DataFrame:
     """For each champion, its matches and by how much its wins exceed what the ratings let expect."""
-    ids = sorted(ratings)
-    known, values = _constants(ids, "int"), _constants([ratings[i] for i in ids], "double")
-
-    def mean(side: str) -> Column:
-        total = F.aggregate(side, F.lit(0.0), lambda s, i: s + F.get(values, (F.array_position(known, i) - 1).cast("int")))
-        return total / F.size(side)
-
-    expected = 1 / (1 + F.pow(F.lit(10.0), (mean("side2") - mean("side1")) / 400))
-    sides = matches.withColumn("gain", F.col("won") - expected).select(F.inline(F.array(
-        F.struct(F.col("side1").alias("items"), F.col("gain")), F.struct(F.col("side2").alias("items"), (-F.col("gain")).alias("gain")))))
-    return sides.select(F.explode("items").alias("champion_id"), "gain").groupBy("champion_id").agg(F.sum("gain").alias("gain"), F.count("*").alias("matches"))
+    known = np.array(sorted(ratings), np.int64)
+    values = np.array([ratings[i] for i in known.tolist()], float)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gain, played = np.zeros(len(known)), np.zeros(len(known), np.int64)
+        for batch in batches:
+            sides = [members(side, known) for side in batch.columns[:2]]
+            mean = [np.bincount(row, values[place], len(batch)) / np.bincount(row, minlength=len(batch)) for row, place in sides]
+            more = batch.column(2).to_numpy() - 1 / (1 + 10 ** ((mean[1] - mean[0]) / 400))
+            for (row, place), sign in zip(sides, (1, -1), strict=True):
+                gain += sign * np.bincount(place, more[row], len(known))
+                played += np.bincount(place, minlength=len(known))
+        own = played > 0
+        yield pa.RecordBatch.from_arrays([pa.array(c[own]) for c in (known.astype(np.int32), gain, played)], ["champion_id", "gain", "matches"])
+
+    sums = matches.select("side1", "side2", "won").mapInArrow(add, "champion_id int, gain double, matches long")
+    return sums.groupBy("champion_id").agg(F.sum("gain").alias("gain"), F.sum("matches").alias("matches"))
 
 
 def champion_elo_history(spark: SparkSession, folder: str) -> DataFrame:

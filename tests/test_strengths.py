@@ -1,8 +1,10 @@
-"""Strengths fitted by Newton's method."""
+"""Strengths fitted by Newton's method, and sums taken where the matches are."""
 
 import numpy as np
+import pytest
 
 from pickwise.operators.strengths import fit_strengths
+from pickwise.plans.rating_jobs import day_gains
 
 LINE_UPS = "won double, s1 array<int>, s2 array<int>"
 
@@ -23,3 +25,10 @@ def test_fit_where_one_side_always_wins(spark):
     rows = spark.createDataFrame([(1.0, [1, 2], [2, 3])] * 4, LINE_UPS)
     strengths, intercept, faced = fit_strengths(rows, np.array([1, 2, 3]), 0.5)
     assert intercept == np.inf and not strengths.any() and faced.tolist() == [True, False, True]
+
+
+def test_day_gains_shuffle_no_row_per_pick(spark):
+    day = spark.createDataFrame([([1, 2], [3], 1.0), ([3], [2], 0.0)], "side1 array<int>, side2 array<int>, won double")
+    gains = day_gains(day, {1: 1500.0, 2: 1500.0, 3: 1500.0})
+    assert "Generate" not in gains._jdf.queryExecution().executedPlan().toString()
+    assert {r[0]: (r[1], r[2]) for r in gains.collect()} == {1: (pytest.approx(0.5), 1), 2: (pytest.approx(1.0), 2), 3: (pytest.approx(-1.0), 2)}
