@@ -4,6 +4,7 @@ import os
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def test_features_know_nothing_that_arrives_later(spark, odd_dir, tmp_path):
     assert {g: got[g] for g in wanted} == plain_features(rows, wanted)
 
 
+def test_an_hour_adds_to_the_record_before_it():
+    # made-up hour: champion 5 wins at 1, which is taken back at 3; matches start at 2 and 4
+    names = ["at", "sign", "gameId", "winner", "side1", "side2", "own_winner", "own1", "own2"]
+    slots = [5, None, 6, 6, 6]
+    rows = [(1, 1, None, 1, [5], [6], None, [], []), (3, -1, None, 1, [5], [6], None, [], []), (2, 0, 70, 2, slots, slots, None, [], []), (4, 0, 71, None, slots, slots, None, [], [])]
+    ints, numbers = pa.list_(pa.int32()), [pa.int64(), pa.int32(), pa.int64(), pa.int32()]
+    types = [*numbers, ints, ints, pa.int32(), ints, ints]
+    events = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+    told = FJ._told(events, pa.table({"champion": [6, 5], "games": [10, 20], "wins": [4, 9]})).to_pylist()
+    assert [(r["gameId"], r["label"], r["t1_games"][:3], r["t1_wins"][:3]) for r in told] == [
+        (70, 1.0, [21, None, 11], [10, None, 4]), (71, None, [20, None, 10], [9, None, 4])]
+
+
 def plain_division(games, wins, penalty):
     """The cheapest of all divisions; ties go to fewer periods, then to the earlier boundary."""
     def cost(n, w):
