matchup_rules: count pairs by exploding baskets twice

Symptom: Counting the pairs of match baskets took more CPU than any other stage of matchup_rules.
Evidence: For baskets of more than five items, nested array functions, which Spark doesn't compile, built an array of all pairs in each row. At 196,133 matches that stage took 13.3 of the query's 36.4 seconds of executor CPU.
Fix: Each basket is exploded once for each place of a pair, and a filter keeps the ordered pairs. All pair counts use this; the separate form for narrow baskets is gone.
Effect: at 1 GB of input CPU 1003 -> 777 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.46 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6612 -> 4412 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 32.50 -> 30.65 GB, longest task 66 -> 44 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1151 -> 764 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.46 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.config import BROADCAST_ROW_LIMIT
-from pickwise.functions.baskets import PLACED_WIDTH, basket, pairs, subsets
+from pickwise.functions.baskets import PLACED_WIDTH, basket, subsets
 from pickwise.operators.bitmaps import frequent_among, grown, numbered_baskets
 from pickwise.sources.tables import SIDES, SLOTS, pick_columns
 
@@ -122,17 +122,14 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001, max_size:
 
 
 def pair_counts(baskets: DataFrame, items_col: str = "items", keys: tuple[str, ...] = (),
-                count_name: str = "freq", width: int | None = None) -> DataFrame:
+                count_name: str = "freq") -> DataFrame:
     """Baskets holding each unordered pair (``item_a < item_b``), per optional ``keys``.
 
-    Where no basket has more than ``width`` items, pairs are taken by position, which is faster.
+    A basket is exploded once for each place of a pair, which Spark compiles to plain loops; no array of
+    its pairs is built.
     """
-    if width is None:
-        found = baskets.select(*keys, F.inline(pairs(items_col)))
-    else:
-        at = [F.get(items_col, F.lit(i)) for i in range(width)]
-        places = [F.struct(at[i].alias("item_a"), at[j].alias("item_b")) for j in range(width) for i in range(j)]
-        found = baskets.select(*keys, F.inline(F.array(*places))).where(F.col("item_b").isNotNull())
+    first = baskets.select(*keys, F.col(items_col).alias("others"), F.explode(items_col).alias("item_a"))
+    found = first.select(*keys, "item_a", F.explode("others").alias("item_b")).where("item_a < item_b")
     return found.groupBy(*keys, "item_a", "item_b").agg(F.count(F.lit(1)).alias(count_name))
 
 

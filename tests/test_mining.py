@@ -76,6 +76,15 @@ def test_combinations_of_narrow_and_wide_baskets(spark):
         assert sorted(map(tuple, r.own)) == sorted(combinations_with_replacement(r["items"], 2))
 
 
+def test_pairs_are_counted_without_arrays_of_them(spark, capsys):
+    rows = [(1, [1, 2, 3]), (1, [2, 3]), (None, list(range(9))), (None, [2, 3]), (2, [5]), (2, []), (2, None)]
+    found = mining.pair_counts(spark.createDataFrame(rows, "season int, items array<int>"), keys=("season",))
+    want = Counter((season, *pair) for season, items in rows for pair in combinations(items or [], 2))
+    assert {(r.season, r.item_a, r.item_b): r.freq for r in found.collect()} == want
+    found.explain(True)
+    assert "lambda" not in capsys.readouterr().out  # such functions are not compiled
+
+
 def test_opponents_are_counted_as_plain_numbers(spark, capsys):
     sides = [([1, 2, None, 2, 3], [1, 4, None, None, None]), ([2, 1, 5, 6, 7], [4, 2, 8, 9, 10]), ([None] * 5, [1] * 5)]
     games = spark.createDataFrame([(*a, *b) for a, b in sides], ", ".join(f"{c} int" for c in ALL_PICKS))
