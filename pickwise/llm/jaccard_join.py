@@ -281,11 +281,10 @@ def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5) ->
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     first = stored(spark, texts.mapInArrow(partial(_first_fragments, size=size), "doc_id long, n_shingles long, node long, head array<int>"), "first-fragments")
     chosen = texts.join(_may_link(first), "doc_id").select("node", "text", "own")
-    table = stored(
-        spark,
-        chosen.mapInArrow(partial(_fragments, size=size), "node long, n long, own long, fragment int, shingles array<bigint>").dropDuplicates(["node", "fragment"]),
-        "fragments",
-    )
+    table = chosen.mapInArrow(partial(_fragments, size=size), "node long, n long, own long, fragment int, shingles array<bigint>")
+    if not first.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        table = table.dropDuplicates(["node", "fragment"])  # an id that is repeated brings its text as often
+    table = stored(spark, table, "fragments")
     fragments = table.where("fragment >= 0")
     links = _links(spark, _leader_pairs(table.where("fragment < 0")), fragments)
     groups = components(spark, links)

@@ -1,8 +1,11 @@
 import random
 import re
 
+import pytest
+
 from corpus_pipeline import one_of_each_group
-from pickwise.llm.components import components
+from pickwise.llm import jaccard_join
+from pickwise.llm.components import components, stored
 from pickwise.llm.jaccard_join import similar_groups
 
 
@@ -69,6 +72,23 @@ def test_near_misses_of_a_large_group(spark):
     assert found == brute(rows) and 20 < len({r[2] for r in found}) < 100
 
 
+@pytest.mark.parametrize("repeated", [False, True])
+def test_only_repeated_ids_have_their_sets_compared(spark, monkeypatch, repeated):
+    plans = {}
+
+    def noted(session, frame, name):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return stored(session, frame, name)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    # made-up texts for the test
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in "ab")
+    rows = [(1, a), (2, a + " end"), (3, a), (4, b), (None, b), (None, b), (5, None)] + [(1, a), (1, a), (4, a)] * repeated
+    found = sorted(map(tuple, similar_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert found == brute(rows)
+    assert plans["fragments"].startswith("Aggregate") == repeated
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).selectExpr("id as b", "id - 1 as a").union(spark.createDataFrame([(1001, 1000)], "b long, a long"))
     found = {r.node: r.component for r in components(spark, edges).collect()}
